@@ -2,37 +2,32 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _fold(s: str | None) -> str | None:
-    if s is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", s.casefold())
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return stripped.rstrip(" ")
-
-
-@F.pandas_udf(T.StringType())
-def _fold_key_udf(s: pd.Series) -> pd.Series:
-    return s.map(_fold, na_action="ignore")
-
-
 def fold_key(c: Column) -> Column:
     """Comparison key that ignores letter case, accents and trailing spaces.
 
     Unicode case folding, canonical decomposition with the combining marks
     dropped, then trailing U+0020 spaces removed; leading spaces count. Two
     strings are equal under the stored tables' collation when their keys are.
-    Built per row in an Arrow-batched pandas UDF, since Spark SQL has no
-    Unicode normalisation function.
+    Built in an Arrow-batched pandas UDF, since Spark SQL has no Unicode
+    normalisation function. The UDF is defined locally so it is shipped to
+    the Python workers by value and needs no installed package there.
     """
-    return _fold_key_udf(c)
+    def fold_series(s: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def fold(text: str) -> str:
+            decomposed = unicodedata.normalize("NFD", text.casefold())
+            return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).rstrip(" ")
+
+        return s.map(fold, na_action="ignore")
+
+    return F.pandas_udf(fold_series, T.StringType())(c)
 
 
 def stored_length(c: Column) -> Column:

@@ -162,3 +162,46 @@ def check_unique_identifier(candidates: DataFrame, games: DataFrame) -> DataFram
     ids = from_batch.unionByName(from_stored).groupBy("response_id") \
         .agg(F.array_sort(F.collect_set("other")).alias("clash_ids"))
     return flagged.join(ids, "response_id").select("response_id", "game_id", "game_identifier", "clash_ids")
+
+
+def stored_integrity_audit(games: DataFrame, tiers: DataFrame) -> DataFrame:
+    """One row per stored row and declared rule it breaks.
+
+    Games: not_null, length and unique_identifier (both rows of a clash).
+    Tiers: not_null, length, the three count rules, foreign_key (no game),
+    uncommitted (a game exists, but none with the tier's load id) and
+    duplicate_tier (another committed row has the same game and tier number).
+    """
+    g_rules = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in schemas.REQUIRED_GAME_COLUMNS]
+    g_rules += [F.when(stored_length(F.col(c)) > n, F.lit(f"length:{c}"))
+                for c, n in schemas.GAME_LENGTH_LIMITS.items()]
+    keyed = with_identifier_key(games.select("game_id", "game_identifier"))
+    clashing = keyed.filter(F.col("ident_key").isNotNull()).groupBy("ident_key") \
+        .agg(F.countDistinct("game_id").alias("_ids")).filter(F.col("_ids") > 1)
+    clash_rows = keyed.join(clashing, "ident_key", "left_semi").select("game_id") \
+        .withColumn("_clash", F.lit(True)).distinct()
+    g = games.join(clash_rows, "game_id", "left").select(
+        F.lit("games").alias("relation"), F.col("game_id").alias("row_id"),
+        F.explode(F.array_compact(F.array(*g_rules, F.when(F.col("_clash"), F.lit(UNIQUE_IDENTIFIER)))))
+        .alias("rule"))
+
+    t_rules = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}"))
+               for c in ["game_id"] + schemas.REQUIRED_TIER_COLUMNS]
+    t_rules += [F.when(stored_length(F.col(c)) > n, F.lit(f"length:{c}"))
+                for c, n in schemas.TIER_LENGTH_LIMITS.items()]
+    ids = games.select("game_id").distinct().withColumn("_has_game", F.lit(True))
+    commits = games.select("game_id", "load_id").distinct().withColumn("_committed", F.lit(True))
+    t = tiers.join(ids, "game_id", "left").join(commits, ["game_id", "load_id"], "left")
+    committed = F.coalesce(F.col("_committed"), F.lit(False))
+    dup_keys = t.filter(committed).groupBy("game_id", "tier_number").agg(F.count(F.lit(1)).alias("_n")) \
+        .filter(F.col("_n") > 1).select("game_id", "tier_number", F.lit(True).alias("_dup"))
+    t = t.join(dup_keys, ["game_id", "tier_number"], "left")
+    t_rules += [
+        F.when(F.col("_has_game").isNull(), F.lit("foreign_key")),
+        F.when(F.col("_has_game") & ~committed, F.lit("uncommitted")),
+        F.when(committed & F.coalesce(F.col("_dup"), F.lit(False)), F.lit("duplicate_tier")),
+    ]
+    counts = count_rule_labels(F.col("total_prizes"), F.col("paid_prizes"), F.col("prizes_remaining"))
+    tr = t.select(F.lit("prize_tiers").alias("relation"), F.col("prize_tier_id").alias("row_id"),
+                  F.explode(F.concat(F.array_compact(F.array(*t_rules)), counts)).alias("rule"))
+    return g.unionByName(tr)

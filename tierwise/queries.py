@@ -8,7 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.operators import analytics
+from pyspark.sql import functions as F
+
+from tierwise.operators import analytics, constraints, prints
+from tierwise.plans import appends
+from tierwise.plans import load as load_plan
+from tierwise.plans.warehouse import Warehouse
+from tierwise.session import new_run_dir
+from tierwise.sources import catalog, details
 from tierwise.sources.tables import Tables
 
 
@@ -105,3 +112,204 @@ def join_games_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def games_without_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.games_without_tiers(*_games_tiers(spark, data_dir))
+
+
+# --- landed feed: catalog and details ------------------------------------------
+
+def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.catalog_scan(Tables(spark, data_dir).catalog_fetches).drop("fetched_at")
+
+
+def valid_catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.valid_catalog_entries(Tables(spark, data_dir).catalog_fetches).drop("fetched_at")
+
+
+def catalog_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.listing_changes(Tables(spark, data_dir).catalog_fetches)
+
+
+def successful_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return details.successful_responses(Tables(spark, data_dir).detail_responses)
+
+
+def lookup_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return details.lookup_details(catalog.valid_catalog_entries(t.catalog_fetches), t.detail_responses)
+
+
+def json_fields_any_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    return details.json_fields_any_case(Tables(spark, data_dir).detail_responses)
+
+
+def detail_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return details.detail_scan(Tables(spark, data_dir).detail_responses)
+
+
+def field_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    return details.field_defaults(Tables(spark, data_dir).detail_responses)
+
+
+def parse_start_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return details.start_dates(Tables(spark, data_dir).detail_responses)
+
+
+def require_prize_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return details.require_prize_tiers(Tables(spark, data_dir).detail_responses)
+
+
+def rich_text_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return details.rich_text_nodes(Tables(spark, data_dir).detail_responses)
+
+
+def first_printed_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return details.first_printed_count(Tables(spark, data_dir).detail_responses)
+
+
+def project_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    return details.project_games(Tables(spark, data_dir).detail_responses)
+
+
+def flatten_prize_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return details.flatten_prize_tiers(Tables(spark, data_dir).detail_responses)
+
+
+def extract_printed_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prints.extract_printed(Tables(spark, data_dir).prize_notes)
+
+
+def extract_printed_tickets_loose(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prints.extract_printed(Tables(spark, data_dir).prize_notes, loose=True)
+
+
+def fill_missing_print_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return prints.fill_missing_print_runs(t.games, t.prize_notes)
+
+
+def approx_distinct_games_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    ok = details.successful_responses(Tables(spark, data_dir).detail_responses)
+    day = F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / 86_400_000_000).cast("int"))
+    return ok.groupBy(day.alias("day")).agg(F.approx_count_distinct("requested_id", 0.02).alias("games"))
+
+
+# --- integrity checks ----------------------------------------------------------
+
+def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return details.accepted_details(details.successful_responses(t.detail_responses), keep=[])
+
+
+def _entry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return load_plan.candidates_of(load_plan.entry_details(t.catalog_fetches, t.detail_responses))
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.check_not_null(_accepted(spark, data_dir))
+
+
+def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.check_lengths(_accepted(spark, data_dir))
+
+
+def check_prize_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.check_prize_counts(details.flatten_tiers(_accepted(spark, data_dir)))
+
+
+def check_unique_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.check_unique_tier(_accepted(spark, data_dir))
+
+
+def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.check_primary_keys(_entry_candidates(spark, data_dir), Tables(spark, data_dir).games)
+
+
+def check_unique_identifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.check_unique_identifier(_entry_candidates(spark, data_dir), Tables(spark, data_dir).games)
+
+
+def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.check_foreign_key(*_games_tiers(spark, data_dir))
+
+
+def stored_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.stored_integrity_audit(*_games_tiers(spark, data_dir))
+
+
+# --- the incremental load --------------------------------------------------------
+
+def _warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
+    return Warehouse(spark, new_run_dir(spark, label), seed_dir=data_dir)
+
+
+def _run_load(spark: SparkSession, data_dir: str, label: str = "load", **kw):
+    t = Tables(spark, data_dir)
+    wh = _warehouse(spark, data_dir, label)
+    return wh, load_plan.run_load(spark, t.catalog_fetches, t.detail_responses, wh, **kw)
+
+
+def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, result = _run_load(spark, data_dir)
+    return result.loaded.select("game_id", "game_name", "game_identifier", "start_date", "ticket_cost",
+                                "odds", "amount_printed", "fetch_id", "pos", "tier_count")
+
+
+def catalog_entry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return load_plan.plan_load(t.catalog_fetches, t.detail_responses, t.games).outcomes()
+
+
+def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return appends.reject_reason_counts(catalog_entry_outcomes(spark, data_dir))
+
+
+def quarantine_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    entries = load_plan.entry_details(t.catalog_fetches, t.detail_responses)
+    runs = catalog.catalog_rejects(t.catalog_fetches).select(
+        "fetch_id", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("long").alias("requested_id"),
+        "reject_reason", F.lit(None).cast("string").alias("body"))
+    failed = entries.filter(F.col("reason").isNotNull()).select(
+        "fetch_id", "pos", "requested_id", F.col("reason").alias("reject_reason"), "body")
+    wh = _warehouse(spark, data_dir, "quarantine")
+    return wh.write("quarantine", runs.unionByName(failed))
+
+
+def new_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    return appends.new_games(_entry_candidates(spark, data_dir), Tables(spark, data_dir).games)
+
+
+def game_exists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return appends.game_exists(_accepted(spark, data_dir), Tables(spark, data_dir).games)
+
+
+def load_games_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a load that stops between its tier and game writes, rerun it, and report visibility."""
+    t = Tables(spark, data_dir)
+    wh = _warehouse(spark, data_dir, "atomic")
+    try:
+        load_plan.run_load(spark, t.catalog_fetches, t.detail_responses, wh, stop_after_tiers=True)
+    except load_plan.LoadInterrupted:
+        pass
+    result = load_plan.run_load(spark, t.catalog_fetches, t.detail_responses, wh)
+    return appends.load_visibility(result, wh)
+
+
+def assign_tier_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, result = _run_load(spark, data_dir)
+    return result.tiers.select("game_id", "tier_number", "prize_tier_id")
+
+
+def stamp_audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, result = _run_load(spark, data_dir)
+    return appends.audit_stamps(result)
+
+
+def append_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, data_dir, "append-games")
+    return appends.append_games(spark, _entry_candidates(spark, data_dir), wh)
+
+
+def append_prize_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, data_dir, "append-tiers")
+    return appends.append_prize_tiers(spark, _entry_candidates(spark, data_dir), wh)
