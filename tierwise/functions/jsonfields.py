@@ -50,28 +50,50 @@ def is_object(v: Column) -> Column:
     return F.schema_of_variant(v).startswith("OBJECT")
 
 
+def lookup(obj: Column, key: str) -> Column:
+    """``struct(n, v, s)``: how often ``key`` occurs in any case, its first value and type.
+
+    Computing this once per key and reading its fields afterwards keeps the
+    map scan out of every rule that needs the key.
+    """
+    matches = F.map_filter(obj, lambda k, _: F.lower(k) == F.lit(key.lower()))
+    value = F.get(F.map_values(matches), 0)
+    return F.struct(F.coalesce(F.size(matches), F.lit(0)).alias("n"), value.alias("v"),
+                    F.schema_of_variant(value).alias("s"))
+
+
 class Bound:
-    """One key looked up case-insensitively in an object map."""
+    """One key looked up case-insensitively in an object map.
 
-    def __init__(self, obj: Column, key: str):
-        matches = F.map_filter(obj, lambda k, _: F.lower(k) == F.lit(key.lower()))
-        self.count = F.coalesce(F.size(matches), F.lit(0))
+    Built either from the object itself or, cheaper, from the fields of a
+    :func:`lookup` result already computed (``looked``).
+    """
+
+    def __init__(self, obj: Column | None = None, key: str | None = None,
+                 looked: Column | None = None):
+        if looked is None:
+            looked = lookup(obj, key)
+        self.count = looked["n"]
         self.present = self.count > 0
         self.repeated = self.count > 1
-        self.value = F.get(F.map_values(matches), 0)
+        self.value = looked["v"]
+        self.schema = looked["s"]
 
     def is_int32(self) -> Column:
         n = F.try_variant_get(self.value, "$", "bigint")
-        return (F.schema_of_variant(self.value) == "BIGINT") & n.between(INT32_MIN, INT32_MAX)
+        return (self.schema == "BIGINT") & n.between(INT32_MIN, INT32_MAX)
 
     def int_value(self) -> Column:
         return F.try_variant_get(self.value, "$", "bigint")
 
+    def is_null(self) -> Column:
+        return self.schema == "VOID"
+
     def is_string_or_null(self) -> Column:
-        return F.schema_of_variant(self.value).isin("STRING", "VOID")
+        return self.schema.isin("STRING", "VOID")
 
     def string_value(self) -> Column:
-        return F.when(F.schema_of_variant(self.value) == "STRING",
+        return F.when(self.schema == "STRING",
                       F.try_variant_get(self.value, "$", "string"))
 
 

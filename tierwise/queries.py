@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from tierwise.operators import analytics, constraints, prints
+from tierwise.operators import analytics, constraints, history, prints
 from tierwise.plans import appends
 from tierwise.plans import load as load_plan
 from tierwise.plans.warehouse import Warehouse
@@ -313,3 +313,35 @@ def append_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_prize_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, data_dir, "append-tiers")
     return appends.append_prize_tiers(spark, _entry_candidates(spark, data_dir), wh)
+
+
+# --- fetch history ----------------------------------------------------------------
+
+def tier_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    snaps = history.snapshots(Tables(spark, data_dir).detail_responses)
+    return history.append_snapshots(snaps, new_run_dir(spark, "snapshots"))
+
+
+def latest_detail_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.latest_detail_per_game(Tables(spark, data_dir).detail_responses)
+
+
+def prizes_claimed_between_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.prizes_claimed_between_snapshots(Tables(spark, data_dir).detail_responses)
+
+
+def daily_claims_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.daily_claims_per_game(Tables(spark, data_dir).detail_responses)
+
+
+def snapshot_count_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.snapshot_count_regressions(Tables(spark, data_dir).detail_responses)
+
+
+def top_prize_claimed_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.top_prize_claimed_out(Tables(spark, data_dir).detail_responses)
+
+
+def forecast_prizes_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return history.forecast_prizes_remaining(t.detail_responses, t.games)

@@ -75,11 +75,17 @@ def _string_field(b: J.Bound) -> tuple[Column, Column]:
     return good, value
 
 
-def _decode_tier(el: Column) -> Column:
+def _look_tier(el: Column) -> Column:
+    """Per tier element: its shape and one :func:`J.lookup` per tier key."""
     obj = J.as_object(el)
-    null_el = J.is_json_null(el)
-    bound = {k: J.Bound(obj, k) for k in TIER_KEYS}
-    checks = [obj.isNotNull()] + [~b.repeated for b in bound.values()]
+    return F.struct(obj.isNotNull().alias("is_obj"), J.is_json_null(el).alias("is_null"),
+                    *[J.lookup(obj, k).alias(f"k{i}") for i, k in enumerate(TIER_KEYS)])
+
+
+def _decode_tier(x: Column) -> Column:
+    """Check and type one looked-up tier element (see :func:`_look_tier`)."""
+    bound = {k: J.Bound(looked=x[f"k{i}"]) for i, k in enumerate(TIER_KEYS)}
+    checks = [x["is_obj"]] + [~b.repeated for b in bound.values()]
     checks.append(~bound["massGameID"].present | bound["massGameID"].is_int32())
     fields = {}
     for key, name in TIER_INT_KEYS.items():
@@ -93,8 +99,8 @@ def _decode_tier(el: Column) -> Column:
         ok = ok & c
     tier = F.struct(*[fields[name].alias(name) for name in schemas.TIER_FIELDS])
     return F.struct(
-        (null_el | ok).alias("ok"),
-        F.when(~null_el, tier).alias("tier"))
+        (x["is_null"] | ok).alias("ok"),
+        F.when(~x["is_null"], tier).alias("tier"))
 
 
 def _rich_text(obj: Column) -> dict[str, Column]:
@@ -128,12 +134,25 @@ def decode_details(responses: DataFrame, keep: list[str] | None = None) -> DataF
     keep = [c for c in (keep if keep is not None else responses.columns)
             if c not in ("body", "response_id")]
     v = J.parse(F.col("body"))
-    parsed = responses.select("response_id", *keep, v.alias("_v"), J.as_object(v).alias("_obj"))
-
+    parsed = responses.select("response_id", *keep, J.as_object(v).alias("_obj"))
+    # Each key is looked up once into its own column; the rules below read
+    # those columns, so the map scans are not repeated in every rule.
     obj = F.col("_obj")
-    b = {k: J.Bound(obj, k) for k in MODEL_KEYS}
-    checks = [obj.isNotNull()] + [~x.repeated for x in b.values()]
+    lookups = [J.lookup(obj, k) for k in MODEL_KEYS]
+    looked = parsed.select(
+        "response_id", *keep, "_obj",
+        *[lk[f].alias(f"_k{i}{f}") for i, lk in enumerate(lookups) for f in "nvs"])
+    b = {k: J.Bound(looked=F.struct(*[F.col(f"_k{i}{f}").alias(f) for f in "nvs"]))
+         for i, k in enumerate(MODEL_KEYS)}
+    pt = b["prizeTiers"]
+    tiers_arr = J.as_array(pt.value)
+    looked = looked.withColumns({
+        "_tiers_null": pt.is_null(),
+        "_tiers_array": tiers_arr.isNotNull(),
+        "_tiers": F.transform(F.transform(tiers_arr, _look_tier), _decode_tier),
+    })
 
+    checks = [obj.isNotNull()] + [~x.repeated for x in b.values()]
     id_ok, game_id = _int_field(b["massGameID"], 0)
     cost_ok, ticket_cost = _int_field(b["ticketCost"], 0)
     checks += [id_ok, cost_ok]
@@ -148,17 +167,16 @@ def decode_details(responses: DataFrame, keep: list[str] | None = None) -> DataF
     checks.append(~sd.present | start_parsed.isNotNull())
     start_date = F.when(sd.present, start_parsed).otherwise(default_start_date())
     ap = b["amountPrinted"]
-    checks.append(~ap.present | ap.is_int32() | J.is_json_null(ap.value))
+    checks.append(~ap.present | ap.is_int32() | ap.is_null())
     amount = F.when(ap.present & ap.is_int32(), ap.int_value().cast("int"))
-    pt = b["prizeTiers"]
-    tiers_arr = J.as_array(pt.value)
-    checks.append(~pt.present | J.is_json_null(pt.value) | tiers_arr.isNotNull())
-    decoded_tiers = F.transform(tiers_arr, _decode_tier)
+    decoded_tiers = F.col("_tiers")
+    checks.append(~pt.present | F.col("_tiers_null") | F.col("_tiers_array"))
     checks.append(F.coalesce(F.forall(decoded_tiers, lambda t: t["ok"]), F.lit(True)))
     ok = checks[0]
     for c in checks[1:]:
         ok = ok & c
     ok = F.coalesce(ok, F.lit(False))
+    parsed = looked
 
     rt = _rich_text(obj)
     stage1 = parsed.select(
@@ -210,6 +228,11 @@ def decode_details(responses: DataFrame, keep: list[str] | None = None) -> DataF
     reason = (F.when(~F.col("ok"), F.lit(BAD_JSON))
               .when(~F.col("rich_text_ok"), F.lit(BAD_RICH_TEXT))
               .when(~F.col("has_tiers"), F.lit(NO_TIERS)))
+    # The accepted flag is guarded by spark_partition_id (always >= 0), which
+    # the optimizer treats as non-deterministic: a filter on the flag then
+    # stays above the decoding projection instead of being rewritten into
+    # the decoding expressions, which would evaluate them a second time.
+    accepted = F.when(F.spark_partition_id() >= 0, accepted)
     return out.withColumns({"accepted": accepted, "detail_reason": reason})
 
 
