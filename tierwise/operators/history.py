@@ -49,6 +49,33 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list
     return firsts.unionByName(rest).drop("_pid", "_first")
 
 
+def last_value_before(df: DataFrame, keys: list[str], order: list[str], value: str,
+                      out: str) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` among earlier rows of the same key.
+
+    Same layout as :func:`with_previous`: rows are range-partitioned on
+    ``keys + order``; inside a partition a running window finds the answer,
+    and rows with none there take the last non-null value of the same key in
+    earlier partitions, from a small table with one row per (partition, key).
+    """
+    ranged = df.repartitionByRange(*keys, *order).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid", *keys).orderBy(*order) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn(out, F.last(value, ignorenulls=True).over(w))
+    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.col(value).alias("_v"))
+    tail = ranged.filter(F.col(value).isNotNull()).groupBy("_pid", *keys) \
+        .agg(F.max(packed)["_v"].alias("_tail"))
+    bw = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # Partitions with no non-null value of a key have no carry row; they take
+    # the carry of the nearest earlier partition that has one.
+    present = ranged.select("_pid", *keys).distinct() \
+        .join(tail.select("_pid", *keys, "_tail"), ["_pid", *keys], "left")
+    carry = present.withColumn("_carry", F.last("_tail", ignorenulls=True).over(bw)) \
+        .select("_pid", *keys, "_carry")
+    return local.join(carry, ["_pid", *keys], "left") \
+        .withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_pid", "_carry")
+
+
 def snapshots(detail_responses: DataFrame, unique_tiers_only: bool = False) -> DataFrame:
     """One row per tier of every accepted detail, at its response's fetch time.
 

@@ -6,12 +6,14 @@ wire together take and return DataFrames and can be reused on any input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.operators import analytics, constraints, history, prints
 from tierwise.plans import appends
+from tierwise.plans import maintenance
 from tierwise.plans import load as load_plan
 from tierwise.plans.warehouse import Warehouse
 from tierwise.session import new_run_dir
@@ -345,3 +347,57 @@ def top_prize_claimed_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_prizes_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return history.forecast_prizes_remaining(t.detail_responses, t.games)
+
+
+# --- maintenance ----------------------------------------------------------------------
+
+def _load_ts() -> dt.datetime:
+    """One timestamp for every row a maintenance run touches."""
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+
+
+def latest_tier_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return maintenance.latest_tier_updates(t.games, t.prize_tiers, t.tier_updates)
+
+
+def touch_updated_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return maintenance.touch_updated_at(t.games, t.prize_tiers, t.tier_updates, _load_ts())
+
+
+def upsert_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    wh = Warehouse(spark, new_run_dir(spark, "upsert"))
+    return maintenance.upsert_tier_counts(t.games, t.prize_tiers, t.tier_updates, _load_ts(), wh)
+
+
+def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    removed, games_left, tiers_left = maintenance.cascade_delete(
+        t.games, t.prize_tiers, t.maintenance_requests)
+    wh = Warehouse(spark, new_run_dir(spark, "delete"))
+    wh.write("removed", removed)
+    wh.write("games", games_left)
+    wh.write("prize_tiers", tiers_left)
+    return wh.spark.read.parquet(wh.path("removed"))
+
+
+def resolve_rekey_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.resolve_rekey_chains(Tables(spark, data_dir).maintenance_requests)
+
+
+def cascade_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    applied = maintenance.cascade_rekey(t.games, t.prize_tiers, t.maintenance_requests)
+    wh = Warehouse(spark, new_run_dir(spark, "rekey"))
+    applied = maintenance.write_tables(applied, wh, "rekeyed")
+    return maintenance.moved_games(applied, t.prize_tiers)
+
+
+def apply_maintenance_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    applied = maintenance.apply_requests(t.games, t.prize_tiers, t.maintenance_requests)
+    wh = Warehouse(spark, new_run_dir(spark, "maintenance"))
+    applied = maintenance.write_tables(applied, wh, "maintained")
+    return applied.fates

@@ -46,3 +46,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one job run under :func:`shared_dir`; never reused."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at :func:`shared_dir` unless a folder is already set."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = shared_dir(spark)
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
