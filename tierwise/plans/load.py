@@ -46,8 +46,12 @@ CONSTRAINT = "constraint"
 ORDER_FIELDS = ["run_fetched_at", "fetch_id", "pos"]
 
 
-def order_key() -> F.Column:
-    return F.struct(*[F.col(c) for c in ORDER_FIELDS])
+# Order of a streamed load: responses in the order they landed.
+LANDED_ORDER = ["landed_at", "response_id"]
+
+
+def order_key(fields: list[str] = ORDER_FIELDS) -> F.Column:
+    return F.struct(*[F.col(c) for c in fields])
 
 
 def decoded_responses(detail_responses: DataFrame) -> DataFrame:
@@ -72,11 +76,11 @@ def entry_details(catalog_fetches: DataFrame, detail_responses: DataFrame) -> Da
     return joined.withColumn("reason", reason)
 
 
-def candidates_of(entries: DataFrame) -> DataFrame:
+def candidates_of(entries: DataFrame, order_fields: list[str] = ORDER_FIELDS) -> DataFrame:
     """Accepted details of valid entries, with the order key and local rule breaks."""
     c = entries.filter(F.col("reason").isNull()).withColumn("amount_printed", F.col("printed"))
     c = c.select("response_id", "fetch_id", "pos", "run_fetched_at", "fetched_at", "landed_at",
-                 *schemas.GAME_SCALARS, "tiers").withColumn("order", order_key())
+                 *schemas.GAME_SCALARS, "tiers").withColumn("order", order_key(order_fields))
     return C.local_violations(c)
 
 
@@ -206,11 +210,12 @@ def decide(candidates: DataFrame, games: DataFrame, skip_stored: bool = True,
     return d.withColumn("outcome", outcome).withColumn("violations", violations).drop(*helper)
 
 
-def plan_load(catalog_fetches: DataFrame, detail_responses: DataFrame, games: DataFrame) -> LoadDecision:
+def plan_load(catalog_fetches: DataFrame, detail_responses: DataFrame, games: DataFrame,
+              order_fields: list[str] = ORDER_FIELDS) -> LoadDecision:
     """Decide every entry of a load without writing anything."""
     entries = entry_details(catalog_fetches, detail_responses)
     entries = _checkpoint(entries)
-    candidates = _checkpoint(decide(candidates_of(entries), games))
+    candidates = _checkpoint(decide(candidates_of(entries, order_fields), games))
     return LoadDecision(entries=entries, candidates=candidates,
                         rejected_runs=cat.catalog_rejects(catalog_fetches))
 
@@ -261,7 +266,8 @@ class LoadInterrupted(RuntimeError):
 
 def run_load(spark: SparkSession, catalog_fetches: DataFrame, detail_responses: DataFrame,
              warehouse: Warehouse, load_ts: dt.datetime | None = None,
-             on_error: str = "quarantine", stop_after_tiers: bool = False) -> LoadResult:
+             on_error: str = "quarantine", stop_after_tiers: bool = False,
+             order_fields: list[str] = ORDER_FIELDS) -> LoadResult:
     """Decide a load, stage it, then append tiers, games and rejects to ``warehouse``.
 
     ``on_error="quarantine"`` stores every valid game and quarantines the
@@ -271,7 +277,7 @@ def run_load(spark: SparkSession, catalog_fetches: DataFrame, detail_responses:
     load_id = f"ld-{uuid.uuid4().hex}"
     load_ts = load_ts or dt.datetime.now(dt.timezone.utc)
     games = warehouse.table("games")
-    decision = plan_load(catalog_fetches, detail_responses, games)
+    decision = plan_load(catalog_fetches, detail_responses, games, order_fields)
     loaded = stored_values(decision.loaded())
     first_bad = None
     if on_error == "fail":
@@ -281,7 +287,7 @@ def run_load(spark: SparkSession, catalog_fetches: DataFrame, detail_responses:
             loaded = loaded.filter(F.col("order") < F.struct(*[F.lit(v) for v in first_bad]))
     staged = warehouse.write(f"_staging/{load_id}/games", loaded.select(
         "response_id", "fetch_id", "pos", "run_fetched_at", *schemas.GAME_SCALARS, "tiers",
-        F.size("tiers").alias("tier_count")))
+        F.size("tiers").alias("tier_count"), F.lit(load_id).alias("load_id")))
 
     stamp = {"created_at": F.lit(load_ts).cast("timestamp"), "updated_at": F.lit(load_ts).cast("timestamp"),
              "load_id": F.lit(load_id)}

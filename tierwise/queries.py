@@ -7,6 +7,7 @@ wire together take and return DataFrames and can be reused on any input.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tierwise.plans.warehouse import Warehouse
 from tierwise.session import new_run_dir
 from tierwise.sources import catalog, details
 from tierwise.sources.tables import Tables
+from tierwise.streaming import jobs as streams
 
 
 def _games_tiers(spark: SparkSession, data_dir: str):
@@ -401,3 +403,28 @@ def apply_maintenance_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, new_run_dir(spark, "maintenance"))
     applied = maintenance.write_tables(applied, wh, "maintained")
     return applied.fates
+
+
+# --- streaming --------------------------------------------------------------------------
+
+def _landed(data_dir: str, name: str) -> str:
+    return os.path.join(data_dir, f"{name}.parquet")
+
+
+def stream_latest_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "latest-counts")
+    streams.stream_latest_tier_counts(spark, _landed(data_dir, "tier_updates"), root)
+    return streams.latest_tier_counts(spark, root)
+
+
+def stream_daily_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "daily-claims")
+    streams.stream_daily_claims(spark, _landed(data_dir, "detail_responses"), root)
+    return streams.daily_claims_table(spark, root)
+
+
+def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, data_dir, "stream-load")
+    streams.stream_incremental_load(spark, Tables(spark, data_dir).catalog_fetches,
+                                    _landed(data_dir, "detail_responses"), wh)
+    return streams.streamed_loads(wh)
