@@ -38,6 +38,33 @@ UNKNOWN_TIER = "unknown_tier"
 
 COUNTS = ["total_prizes", "paid_prizes", "prizes_remaining"]
 
+# Reference SQL: latest valid report per committed tier (repeated rows once).
+LATEST_TIER_UPDATES_SQL = """
+WITH vis AS (
+  SELECT DISTINCT t.game_id, t.tier_number
+  FROM prize_tiers t JOIN games g ON g.game_id = t.game_id AND g.load_id = t.load_id),
+u AS (SELECT DISTINCT update_id, updated_at, game_id, tier_number, total_prizes, paid_prizes, prizes_remaining
+      FROM tier_updates),
+valid AS (
+  SELECT u.* FROM u JOIN vis USING (game_id, tier_number)
+  WHERE NOT coalesce(u.paid_prizes > u.total_prizes, false)
+    AND NOT coalesce(u.prizes_remaining < 0, false)
+    AND NOT coalesce(CAST(u.prizes_remaining AS BIGINT)
+                     <> CAST(u.total_prizes AS BIGINT) - CAST(u.paid_prizes AS BIGINT), false))
+SELECT game_id, tier_number, update_id, updated_at, total_prizes, paid_prizes, prizes_remaining
+FROM valid
+QUALIFY row_number() OVER (PARTITION BY game_id, tier_number ORDER BY updated_at DESC, update_id DESC) = 1
+"""
+
+# Reference SQL: rows removed by delete requests, cascading to every tier of the game.
+CASCADE_DELETE_SQL = """
+SELECT 'games' AS relation, game_id AS row_id FROM games
+WHERE game_id IN (SELECT game_id FROM maintenance_requests WHERE action = 'delete')
+UNION ALL
+SELECT 'prize_tiers' AS relation, prize_tier_id AS row_id FROM prize_tiers
+WHERE game_id IN (SELECT game_id FROM maintenance_requests WHERE action = 'delete')
+"""
+
 
 # --- reported tier counts -----------------------------------------------------------
 
