@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tierwise import schemas
 from tierwise.functions.text import fold_key, stored_length
+from tierwise.session import ensure_checkpoint_dir
 
 PAID_NOT_ABOVE_TOTAL = "paid_not_above_total"
 REMAINING_NOT_NEGATIVE = "remaining_not_negative"
@@ -136,7 +137,9 @@ def check_unique_identifier(candidates: DataFrame, games: DataFrame) -> DataFram
     smallest first appearances by distinct game id. Only the flagged
     candidates are then joined with the ids of their key to list them.
     """
-    c = with_identifier_key(candidates).filter(F.col("ident_key").isNotNull())
+    # The candidates are read by three branches below; checkpoint them once.
+    ensure_checkpoint_dir(candidates.sparkSession)
+    c = with_identifier_key(candidates).filter(F.col("ident_key").isNotNull()).checkpoint()
     firsts = c.groupBy("ident_key", "game_id").agg(F.min("order").alias("first"))
     ranked = firsts.groupBy("ident_key").agg(
         F.min(F.struct("first", "game_id")).alias("m1"))

@@ -18,9 +18,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.operators import constraints as C
+from tierwise.session import ensure_checkpoint_dir
 from tierwise.sources import details as det
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared folder.
+
+    The range-partitioned helpers below read their input several times (to
+    sample range bounds, for the rows and for the per-partition tails);
+    checkpointing once keeps an expensive input, such as decoded JSON, from
+    being recomputed for each read.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list[str],
                   prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + v`` for each value: the value of the previous row of the same key.
@@ -33,7 +46,7 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list
     (partition, key).
     """
     cols = keys + order
-    ranged = df.repartitionByRange(*cols).withColumn("_pid", F.spark_partition_id())
+    ranged = _checkpointed(df).repartitionByRange(*cols).withColumn("_pid", F.spark_partition_id())
     w = Window.partitionBy("_pid", *keys).orderBy(*order)
     local = ranged.withColumns({f"{prefix}{v}": F.lag(v).over(w) for v in values}) \
         .withColumn("_first", F.row_number().over(w) == 1)
@@ -58,7 +71,7 @@ def last_value_before(df: DataFrame, keys: list[str], order: list[str], value: s
     and rows with none there take the last non-null value of the same key in
     earlier partitions, from a small table with one row per (partition, key).
     """
-    ranged = df.repartitionByRange(*keys, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = _checkpointed(df).repartitionByRange(*keys, *order).withColumn("_pid", F.spark_partition_id())
     w = Window.partitionBy("_pid", *keys).orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn(out, F.last(value, ignorenulls=True).over(w))
