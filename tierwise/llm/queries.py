@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.llm.exact_dedup import copy_groups
+from tierwise.llm.line_dedup import drop_repeated_lines
 from tierwise.llm.mixing import mix_sources
 from tierwise.llm.near_dedup import near_groups
 from tierwise.llm.packing import encode_pieces, place_pieces
+from tierwise.llm.passage_dedup import remove_repeated_passages
 from tierwise.llm.sharding import shard_by_bytes
+from tierwise.llm.topk import top_k
 from tierwise.llm.toxicity import fit_toxicity, score_toxicity
+from tierwise.llm.wavelet import read_token_files, write_token_files
 
 #: Documents at or above this score are rejected.
 TOXIC = 0.3
@@ -77,3 +81,25 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = copy_groups(_table(spark, data_dir, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
                          "text_sha256")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector."""
+    return top_k(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 bytes that an earlier one has."""
+    left = remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without runs of three or more lines that occur earlier."""
+    return drop_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the token files of all documents hold for each of them."""
+    return read_token_files(write_token_files(_table(spark, data_dir, "documents"), tokenizer_file()))

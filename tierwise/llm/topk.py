@@ -100,7 +100,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     tiles = stored(vectors.select("vec_id", "embedding").mapInArrow(_tiles, schema), "vector-tiles")
     asked = stored(vectors.where(is_query).select("vec_id", "embedding").mapInArrow(_tiles, schema), "query-tiles")
     # Every query tile meets every vector tile; whole tiles are paired, never single vectors.
-    pairs = (asked.select("dim", F.col("ids").alias("q_ids"), F.col("matrix").alias("q")).repartition(8 * FAN)
+    pairs = (asked.select("dim", F.col("ids").alias("q_ids"), F.col("matrix").alias("q"))
              .crossJoin(tiles.select(F.col("dim").alias("v_dim"), "tile", "ids", "matrix"))
              .where("dim = v_dim").drop("v_dim"))
     lists = pairs.mapInArrow(_best(k), "query_id long, vec_id long, score long, tile long")
