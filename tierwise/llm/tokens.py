@@ -8,6 +8,7 @@ encoded once per worker; the ids are those of encoding the whole text at once.
 from __future__ import annotations
 
 import re
+import struct
 
 import numpy as np
 
@@ -15,63 +16,77 @@ import numpy as np
 _CUT = re.compile(r"\S(?=[ \n]\S)")
 #: Marks after a word that the split pattern always keeps apart from it.
 _MARKS = ".,;:!?"
+#: Byte-level vocabularies spell printable bytes as themselves and all others, in order, from U+0100 on.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_SPELLED = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+_SPACE = chr(_SPELLED[32])
+
+
+class _Irregular(Exception):
+    """A word that doesn't stand alone: white space is next to the place where the text was cut."""
+
+
+class _Words(dict):
+    """Ids of words that follow a single space, or a line feed that they begin with; found when first asked for."""
+
+    def __init__(self, tokenizer) -> None:
+        self._tokenizer = tokenizer
+        self._tokenize = tokenizer.model.tokenize
+        self.alone: dict[str, bytes] = {}
+
+    def piece(self, text: str) -> bytes:
+        """The ids of a piece of text that stands alone."""
+        ids = self.alone.get(text)
+        if ids is None:
+            found = self._tokenizer.encode(text, add_special_tokens=False).ids
+            ids = self.alone[text] = struct.pack(f"<{len(found)}I", *found)
+        return ids
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(_MARKS)
+        if stem.isalpha():
+            if len(stem) < len(word):
+                ids = self[stem] + self.piece(word[len(stem):])
+            else:
+                # The split pattern keeps the space and the word together, so the model alone gives the ids.
+                spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_SPELLED)
+                found = [token.id for token in self._tokenize(_SPACE + spelled)]
+                ids = struct.pack(f"<{len(found)}I", *found)
+        else:
+            body = word.removeprefix("\n")
+            if not body or body[0].isspace() or body[-1].isspace():
+                raise _Irregular
+            ids = self.piece(" " + body) if len(body) == len(word) else self.piece("\n") + self.piece(body)
+        self[word] = ids
+        return ids
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer file; strings of special tokens in a text are ordinary text."""
+    """Encodes texts with a byte-level BPE file; strings of special tokens in a text are ordinary text."""
 
-    def __init__(self, tokenizer_file: str, remembered: int = 600_000) -> None:
+    def __init__(self, tokenizer_file: str, remembered: int = 900_000) -> None:
         from tokenizers import Tokenizer
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        tokenizer.encode_special_tokens = True
+        self._words = _Words(tokenizer)
         self._remembered = remembered
-        self._after_space: dict[str, bytes] = {}
-        self._whole: dict[str, bytes] = {}
-
-    def _encode(self, pieces: list[str]) -> None:
-        for piece, found in zip(pieces, self._tokenizer.encode_batch(pieces, add_special_tokens=False)):
-            self._whole[piece] = np.array(found.ids, "<u4").tobytes()
-
-    def _learn(self, words: list[str]) -> bool:
-        """Remember words that follow a space; False if one of them can't stand alone."""
-        bodies, split = [], []
-        for word in words:
-            body = word[1:] if word[:1] == "\n" else word
-            if not body or body[0].isspace() or body[-1].isspace():
-                return False
-            lead = "" if word[:1] == "\n" else " "
-            stem = body.rstrip(_MARKS)
-            if stem != body and stem.isalpha():
-                split.append((word, lead + word[:len(word) - len(body) + len(stem)], body[len(stem):]))
-            else:
-                split.append((word, lead + word, ""))
-            bodies += [p for p in split[-1][1:] if p]
-        self._encode([p for p in dict.fromkeys(bodies) if p not in self._whole])
-        for word, head, tail in split:
-            self._after_space[word] = self._whole[head] + (self._whole[tail] if tail else b"")
-        return True
 
     def ids(self, text: str | None) -> np.ndarray:
         """Little-endian unsigned 32-bit ids of ``text``; none for a null."""
         if not text:
             return np.zeros(0, "<u4")
-        if len(self._after_space) + len(self._whole) > self._remembered:
-            self._after_space.clear()
-            self._whole.clear()
-        first, *words = text.replace("\n", " \n").split(" ")
+        words = self._words
+        if len(words) + len(words.alone) > self._remembered:
+            words.clear()
+            words.alone.clear()
+        first, *rest = text.replace("\n", " \n").split(" ")
         if first and not first[0].isspace() and not first[-1].isspace():
-            if first not in self._whole:
-                self._encode([first])
-            known = list(map(self._after_space.get, words))
-            if None not in known:
-                return np.frombuffer(self._whole[first] + b"".join(known), "<u4")
-            new = list(dict.fromkeys(w for w, k in zip(words, known) if k is None))
-            if self._learn(new):
-                return np.frombuffer(self._whole[first] + b"".join(map(self._after_space.__getitem__, words)), "<u4")
+            try:
+                return np.frombuffer(words.piece(first) + b"".join(map(words.__getitem__, rest)), "<u4")
+            except _Irregular:
+                pass
         cuts = [0, *(m.end() for m in _CUT.finditer(text)), len(text)]
-        pieces = [text[a:b] for a, b in zip(cuts, cuts[1:])]
-        self._encode([p for p in dict.fromkeys(pieces) if p not in self._whole])
-        return np.frombuffer(b"".join(map(self._whole.__getitem__, pieces)), "<u4")
+        return np.frombuffer(b"".join(words.piece(text[a:b]) for a, b in zip(cuts, cuts[1:])), "<u4")
 
 
 _encoders: dict[str, TextEncoder] = {}

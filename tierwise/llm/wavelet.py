@@ -36,7 +36,7 @@ def write_matrix(tokens: np.ndarray, doc_ids: list[int | None], lengths: list[in
     planes, blocks = [], []
     starts = np.arange(0, len(part), _BLOCK)
     for shift in range(bits - 1, -1, -1):
-        one = (part >> shift & 1).astype(bool)
+        one = (part & 1 << shift) != 0
         packed = np.packbits(one)
         sizes = []
         for at in range(0, len(packed), _BLOCK // 8):
@@ -44,9 +44,9 @@ def write_matrix(tokens: np.ndarray, doc_ids: list[int | None], lengths: list[in
             small = codec.compress(block, asbytes=True)
             blocks.append(small if len(small) < len(block) else block)
             sizes.append(len(blocks[-1]))
-        ones = np.add.reduceat(one, starts, dtype=np.int64).tolist() if len(part) else []
+        ones = np.add.reduceat(np.bitwise_count(packed), starts // 8, dtype=np.int64).tolist() if len(part) else []
         planes.append({"zeros": len(part) - sum(ones), "ones": ones, "sizes": sizes})
-        part = np.concatenate([part[~one], part[one]])
+        part = np.concatenate([part.compress(~one), part.compress(one)])
     docs = codec.compress(json.dumps([doc_ids, lengths]).encode(), asbytes=True)
     head = json.dumps({"n": len(part), "planes": planes, "docs": len(docs),
                        "docs_raw": len(json.dumps([doc_ids, lengths]).encode())}).encode()
@@ -139,8 +139,9 @@ class WaveletMatrix:
             blocks = [self._block(plane, k) for k in range(len(ones) - 1)]
             one = np.concatenate(blocks).astype(bool) if blocks else np.zeros(0, bool)
             whole = np.empty_like(part)
-            whole[~one] = part[:zeros]
-            whole[one] = part[zeros:] | part.dtype.type(1 << len(self._planes) - 1 - plane)
+            part[zeros:] |= part.dtype.type(1 << len(self._planes) - 1 - plane)
+            whole[np.flatnonzero(~one)] = part[:zeros]
+            whole[np.flatnonzero(one)] = part[zeros:]
             part = whole
         return part.astype("<u4")
 
