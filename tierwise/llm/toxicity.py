@@ -40,6 +40,9 @@ class Trie:
 
     def __init__(self, terms: dict[str, bool]) -> None:
         self.root: dict = {}
+        # One mistake in five letters or more leaves the first two or the last three as they are.
+        self.heads = {term[:2] for term in terms}
+        self.tails = {term[-3:] for term, fuzzy in terms.items() if fuzzy and len(term) >= 5}
         for term, fuzzy in terms.items():
             node = self.root
             for letter in term:
@@ -52,6 +55,8 @@ class Trie:
         ``exact`` and ``off`` are the automaton's states: bit k is set when the letters of the trie's
         path so far spell the first k letters of the word with no mistake, or with one.
         """
+        if word[:2] not in self.heads and word[-3:] not in self.tails:
+            return 0
         letters: dict[str, int] = {}
         for k, letter in enumerate(word):
             letters[letter] = letters.get(letter, 0) | 2 << k
@@ -177,7 +182,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names=["term", "toxic", "clean", "whole"])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> ToxicityModel:
     """Learn a model from at most ``sample`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1, 0 or null: not labelled). Without labels, general insults
