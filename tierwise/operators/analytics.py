@@ -203,6 +203,18 @@ def remaining_prize_value(games: DataFrame, tiers: DataFrame) -> DataFrame:
     )
 
 
+def expected_return_per_dollar(games: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Prize money that a dollar spent on a game's unsold tickets is expected to return, best first."""
+    value = remaining_prize_value(games, tiers).select("game_id", "remaining_value")
+    left = remaining_tickets(games, tiers)
+    spent = F.col("remaining_tickets") * F.col("ticket_cost").cast("long")
+    known = (F.col("remaining_tickets") > 0) & (F.col("ticket_cost") > 0)
+    return games.select("game_id", "game_name", "ticket_cost").join(value, "game_id").join(left, "game_id") \
+        .select("game_id", "game_name", "ticket_cost", "remaining_value", "remaining_tickets",
+                numbers.ratio(F.col("remaining_value"), F.when(known, spent), 4).alias("expected_return")) \
+        .orderBy(F.desc_nulls_last("expected_return"), "game_id")
+
+
 def approx_odds_quantiles(games: DataFrame, tiers: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of the estimated odds per ticket price.
 

@@ -13,12 +13,16 @@ which Spark combines map-side before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierwise.functions import numbers
 from tierwise.operators import constraints as C
 from tierwise.session import ensure_checkpoint_dir
+from tierwise.sources import catalog as cat
 from tierwise.sources import details as det
 
 
@@ -34,6 +38,16 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _ranged(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` sorted into ranges of ``columns``, with each row's partition fixed in ``_pid``.
+
+    Every reader of an exchange by range may sample other borders, so the
+    partition is checkpointed with the row before any branch reads it.
+    """
+    return _checkpointed(_checkpointed(df).repartitionByRange(*columns)
+                         .withColumn("_pid", F.spark_partition_id()))
+
+
 def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list[str],
                   prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + v`` for each value: the value of the previous row of the same key.
@@ -45,8 +59,7 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list
     in the preceding partition, found from a small table with one row per
     (partition, key).
     """
-    cols = keys + order
-    ranged = _checkpointed(df).repartitionByRange(*cols).withColumn("_pid", F.spark_partition_id())
+    ranged = _ranged(df, keys + order)
     w = Window.partitionBy("_pid", *keys).orderBy(*order)
     local = ranged.withColumns({f"{prefix}{v}": F.lag(v).over(w) for v in values}) \
         .withColumn("_first", F.row_number().over(w) == 1)
@@ -71,7 +84,7 @@ def last_value_before(df: DataFrame, keys: list[str], order: list[str], value: s
     and rows with none there take the last non-null value of the same key in
     earlier partitions, from a small table with one row per (partition, key).
     """
-    ranged = _checkpointed(df).repartitionByRange(*keys, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = _ranged(df, keys + order)
     w = Window.partitionBy("_pid", *keys).orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn(out, F.last(value, ignorenulls=True).over(w))
@@ -89,19 +102,20 @@ def last_value_before(df: DataFrame, keys: list[str], order: list[str], value: s
         .withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_pid", "_carry")
 
 
-def snapshots(detail_responses: DataFrame, unique_tiers_only: bool = False) -> DataFrame:
+def snapshots(detail_responses: DataFrame, unique_tiers_only: bool = False,
+              keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per tier of every accepted detail, at its response's fetch time.
 
     Repeated response rows count once. With ``unique_tiers_only``, details
     that list a tier number twice are left out, since their tiers cannot be
-    matched to a previous fetch.
+    matched to a previous fetch. ``keep`` names columns of the detail to carry along.
     """
     acc = det.accepted_details(det.successful_responses(detail_responses), keep=["fetched_at"])
     if unique_tiers_only:
         acc = acc.filter(F.size(C.repeated_tier_numbers()) == 0)
-    return det.flatten_tiers(acc, keep=["fetched_at"]).select(
+    return det.flatten_tiers(acc, keep=["fetched_at", *keep]).select(
         "response_id", "tier_pos", "game_id", "fetched_at", "tier_number",
-        "total_prizes", "paid_prizes", "prizes_remaining")
+        "total_prizes", "paid_prizes", "prizes_remaining", *keep)
 
 
 def claims_between_snapshots(snaps: DataFrame) -> DataFrame:
@@ -166,8 +180,9 @@ def forecast_prizes_remaining(detail_responses: DataFrame, games: DataFrame,
     sum inside the row); a least-squares line through (time, remaining) per
     game, from the ``regr_*`` aggregates, gives the claim rate. The forecast
     is the remaining count after ``horizon_days`` at that rate (never below
-    zero) and the time the count would reach zero; both are null when the
-    game shows no claims.
+    zero) and the time the count would reach zero. All three are null when the
+    game shows no claims to speak of, under a thousandth of a prize a day; the
+    time is null too when it lies over a century ahead.
     """
     acc = det.accepted_details(det.successful_responses(detail_responses), keep=["fetched_at"])
     per_fetch = acc.select(
@@ -182,9 +197,11 @@ def forecast_prizes_remaining(detail_responses: DataFrame, games: DataFrame,
     rate = -F.col("_slope") * 86400.0
     active = fit.join(games.select("game_id"), "game_id", "left_semi") \
         .filter(F.col("_last.remaining") > 0)
-    claims_per_day = F.when(rate > 0, rate)
+    claims_per_day = F.when(rate >= 0.001, rate)
     forecast = F.greatest(F.lit(0.0), F.col("_last.remaining") - claims_per_day * horizon_days)
-    sellout_secs = (F.col("_last.remaining") / claims_per_day * 86400.0)
+    sellout_secs = F.col("_last.remaining") / claims_per_day * 86400.0
+    century = 100 * 365.25 * 86400
+    sellout_secs = F.when(sellout_secs <= century, F.least(sellout_secs, F.lit(century)))
     return active.select(
         "game_id", "fetches",
         F.col("_last.fetched_at").alias("last_fetched_at"),
@@ -196,6 +213,68 @@ def forecast_prizes_remaining(detail_responses: DataFrame, games: DataFrame,
     )
 
 
+def claims_per_ticket_price(detail_responses: DataFrame) -> DataFrame:
+    """Prizes claimed per day over all games of a ticket price, at the price of the time."""
+    c = claims_between_snapshots(snapshots(detail_responses, unique_tiers_only=True, keep=("ticket_cost",)))
+    return c.groupBy(F.coalesce("ticket_cost", F.lit(0)).alias("ticket_cost"),
+                     utc_day(F.col("fetched_at")).alias("day")) \
+        .agg(F.sum("claimed").alias("claimed"), F.countDistinct("game_id").alias("game_count"))
+
+
+def compacted_history(snaps: DataFrame) -> DataFrame:
+    """One row for each stretch of consecutive snapshots of a tier with equal counts."""
+    keys, order = ["game_id", "tier_number"], ["fetched_at", "response_id"]
+    counts = ["total_prizes", "paid_prizes", "prizes_remaining"]
+    prev = with_previous(snaps, keys, order, ["response_id", *counts])
+    same = F.col("prev_response_id").isNotNull()
+    for c in counts:
+        same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+    begun = prev.select(*keys, *order, *counts, F.when(~same, F.struct(*order)).alias("begin"))
+    in_stretch = last_value_before(begun, keys, order, "begin", "earlier")
+    return in_stretch.groupBy(*keys, F.coalesce("begin", "earlier").alias("begin")).agg(
+        F.max("fetched_at").alias("last_seen_at"), F.count(F.lit(1)).alias("snapshot_count"),
+        *[F.first(c).alias(c) for c in counts]).select(
+        *keys, F.col("begin.response_id").alias("first_response_id"), F.col("begin.fetched_at").alias("first_seen_at"),
+        "last_seen_at", "snapshot_count", *counts)
+
+
+def monthly_prize_history(detail_responses: DataFrame) -> DataFrame:
+    """Each game's prize sums at the end of every month from its first fetch to its last."""
+    acc = det.accepted_details(det.successful_responses(detail_responses), keep=["fetched_at"]) \
+        .filter(F.size(C.repeated_tier_numbers()) == 0)
+    total = lambda c: F.aggregate("tiers", F.lit(0).cast("long"),
+                                  lambda s, t: s + F.coalesce(t[c].cast("long"), F.lit(0))).alias(c)
+    # One row per game and month is left before the window, however often a game was fetched.
+    ends = acc.select("game_id", F.trunc(utc_day(F.col("fetched_at")), "month").alias("month"), F.struct(
+        "fetched_at", "response_id", *map(total, ["total_prizes", "paid_prizes", "prizes_remaining"])).alias("d")) \
+        .groupBy("game_id", "month").agg(F.max("d").alias("d"))
+    following = F.lead("month").over(Window.partitionBy("game_id").orderBy("month"))
+    months = F.sequence("month", F.coalesce(F.add_months("following", -1), "month"), F.expr("interval 1 month"))
+    filled = ends.withColumn("following", following).withColumn("month", F.explode(months))
+    return filled.select("game_id", "month", "d.response_id", "d.total_prizes", "d.paid_prizes", "d.prizes_remaining",
+                         numbers.ratio(F.col("d.paid_prizes"), F.col("d.total_prizes"), 4).alias("percent_tickets_sold"))
+
+
+def stale_games(catalog_fetches: DataFrame, detail_responses: DataFrame, games: DataFrame,
+                max_age_days: int = 30, as_of: dt.datetime | None = None) -> DataFrame:
+    """Stored games whose latest usable fetch is older than ``max_age_days`` at ``as_of``.
+
+    ``as_of`` is the latest catalog request by default, so that a complete stop of
+    the detail feed shows. ``last_listed_at`` tells a dropped feed from a game
+    that left the catalog.
+    """
+    if as_of is None:
+        now = F.timestamp_micros(F.lit(catalog_fetches.agg(F.max(F.unix_micros("fetched_at"))).first()[0]))
+    else:
+        now = F.lit(as_of)
+    fetched = latest_detail_per_game(detail_responses).select("game_id", F.col("fetched_at").alias("last_fetched_at"))
+    listed = cat.valid_catalog_entries(catalog_fetches).groupBy("game_id").agg(F.max("fetched_at").alias("last_listed_at"))
+    oldest = now - F.make_dt_interval(hours=F.lit(24 * max_age_days))
+    return games.select("game_id", "game_name").join(fetched, "game_id", "left") \
+        .filter(F.col("last_fetched_at").isNull() | (F.col("last_fetched_at") < oldest)) \
+        .join(listed, "game_id", "left").select("game_id", "game_name", "last_fetched_at", "last_listed_at")
+
+
 SNAPSHOT_COLUMNS = ["response_id", "tier_pos", "game_id", "fetched_at", "tier_number",
                     "total_prizes", "paid_prizes", "prizes_remaining"]
 

@@ -211,9 +211,14 @@ def decide(candidates: DataFrame, games: DataFrame, skip_stored: bool = True,
 
 
 def plan_load(catalog_fetches: DataFrame, detail_responses: DataFrame, games: DataFrame,
-              order_fields: list[str] = ORDER_FIELDS) -> LoadDecision:
-    """Decide every entry of a load without writing anything."""
+              order_fields: list[str] = ORDER_FIELDS, landed_only: bool = False) -> LoadDecision:
+    """Decide every entry of a load without writing anything.
+
+    With ``landed_only``, entries without a response stay open for a later load.
+    """
     entries = entry_details(catalog_fetches, detail_responses)
+    if landed_only:
+        entries = entries.filter(F.col("response_id").isNotNull())
     entries = _checkpoint(entries)
     candidates = _checkpoint(decide(candidates_of(entries, order_fields), games))
     return LoadDecision(entries=entries, candidates=candidates,
@@ -267,7 +272,7 @@ class LoadInterrupted(RuntimeError):
 def run_load(spark: SparkSession, catalog_fetches: DataFrame, detail_responses: DataFrame,
              warehouse: Warehouse, load_ts: dt.datetime | None = None,
              on_error: str = "quarantine", stop_after_tiers: bool = False,
-             order_fields: list[str] = ORDER_FIELDS) -> LoadResult:
+             order_fields: list[str] = ORDER_FIELDS, landed_only: bool = False) -> LoadResult:
     """Decide a load, stage it, then append tiers, games and rejects to ``warehouse``.
 
     ``on_error="quarantine"`` stores every valid game and quarantines the
@@ -277,7 +282,7 @@ def run_load(spark: SparkSession, catalog_fetches: DataFrame, detail_responses:
     load_id = f"ld-{uuid.uuid4().hex}"
     load_ts = load_ts or dt.datetime.now(dt.timezone.utc)
     games = warehouse.table("games")
-    decision = plan_load(catalog_fetches, detail_responses, games, order_fields)
+    decision = plan_load(catalog_fetches, detail_responses, games, order_fields, landed_only)
     loaded = stored_values(decision.loaded())
     first_bad = None
     if on_error == "fail":

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tierwise.operators import analytics
 from tierwise.operators import constraints as C
+from tierwise.operators import graph
 from tierwise.operators.history import last_value_before
 from tierwise.plans.warehouse import Warehouse
 from tierwise.session import ensure_checkpoint_dir
@@ -194,7 +195,7 @@ def next_request(rekeys: DataFrame) -> DataFrame:
     return nxt.filter(F.col("_k") == 0).select("request_id", "next_id")
 
 
-def follow_pointers(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def follow_pointers(nodes: DataFrame) -> DataFrame:
     """Pointer doubling over ``(request_id, next_id, hops, last_new)`` until every chain ends.
 
     Each round replaces a node's pointer by its target's pointer, so a chain
@@ -204,9 +205,7 @@ def follow_pointers(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     state = nodes.checkpoint()
-    for _ in range(max_rounds):
-        if state.filter(F.col("next_id").isNotNull()).isEmpty():
-            return state
+    while not state.filter(F.col("next_id").isNotNull()).isEmpty():
         tgt = state.select(F.col("request_id").alias("next_id"), F.col("next_id").alias("_nn"),
                            F.col("hops").alias("_h"), F.col("last_new").alias("_ln"))
         state = state.join(tgt, "next_id", "left").select(
@@ -214,7 +213,7 @@ def follow_pointers(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("_nn").alias("next_id"),
             (F.col("hops") + F.coalesce(F.col("_h"), F.lit(0))).alias("hops"),
             F.coalesce(F.col("_ln"), F.col("last_new")).alias("last_new")).checkpoint()
-    raise RuntimeError("request chains did not resolve")
+    return state
 
 
 def resolve_rekey_chains(requests: DataFrame) -> DataFrame:
@@ -235,35 +234,13 @@ def resolve_rekey_chains(requests: DataFrame) -> DataFrame:
 
 # --- the ordered request log -------------------------------------------------------
 
-def components(requests: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Label every id named by a request with the smallest id it is linked to.
-
-    Ids are linked by rekey requests (old and new id). Labels spread by
-    min-label propagation with a pointer jump each round, checkpointed per
-    round; rounds stop when no label changes.
-    """
-    ensure_checkpoint_dir(requests.sparkSession)
-    edges = requests.filter(F.col("new_game_id").isNotNull()) \
+def components(requests: DataFrame) -> DataFrame:
+    """Label every id named by a request with the smallest id that rekey requests link it to."""
+    links = requests.filter(F.col("new_game_id").isNotNull()) \
         .select(F.col("game_id").alias("a"), F.col("new_game_id").alias("b"))
-    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
-        .filter(F.col("a") != F.col("b")).distinct().checkpoint()
-    ids = requests.select(F.col("game_id").alias("id")) \
-        .unionByName(requests.filter(F.col("new_game_id").isNotNull()).select(F.col("new_game_id").alias("id"))) \
-        .distinct()
-    labels = ids.withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        via_edge = edges.join(labels.select(F.col("id").alias("b"), F.col("label").alias("lb")), "b") \
-            .groupBy(F.col("a").alias("id")).agg(F.min("lb").alias("lb"))
-        step = labels.join(via_edge, "id", "left") \
-            .select("id", F.least("label", F.coalesce("lb", "label")).alias("label"))
-        jumped = step.join(step.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label", "left") \
-            .select("id", F.least("label", F.coalesce("ll", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id") \
-            .filter(F.col("label") != F.col("old")).isEmpty()
-        labels = jumped
-        if changed:
-            return labels
-    raise RuntimeError("id components did not converge")
+    ids = requests.select(F.col("game_id").alias("id")).unionByName(links.select(F.col("b").alias("id"))).distinct()
+    return ids.join(graph.components(links), F.col("id") == F.col("node"), "left") \
+        .select("id", F.coalesce("root", "id").alias("label"))
 
 
 RESULT_SCHEMA = "request_id long, applied boolean, reason string, kind string, orig_id long, final_id long"
@@ -281,11 +258,16 @@ def _replay_fn():
         reqs = pdf[pdf["_kind"] == "request"].sort_values(["requested_at", "request_id"])
         out = []
         deleted = []
+        # Tiers follow the id they have at the time, also those that had no game before.
+        lying: dict[int, list[int]] = {}                                # current id -> tiers' original ids
+        dropped: list[int] = []
         for r in reqs.itertuples(index=False):
             g = int(r.game_id)
             if r.action == deleted_kind:
                 if g in current:
                     deleted.append(current.pop(g))
+                    dropped += lying.get(g, [g])
+                    lying[g] = []
                     out.append((int(r.request_id), True, None))
                 else:
                     out.append((int(r.request_id), False, unknown_game))
@@ -297,7 +279,11 @@ def _replay_fn():
                 elif int(r.new_game_id) in current and int(r.new_game_id) != g:
                     out.append((int(r.request_id), False, id_taken))
                 else:
-                    current[int(r.new_game_id)] = current.pop(g)
+                    new = int(r.new_game_id)
+                    current[new] = current.pop(g)
+                    if new != g:
+                        lying[new] = lying.get(new, [new]) + lying.get(g, [g])
+                        lying[g] = []
                     out.append((int(r.request_id), True, None))
             else:
                 out.append((int(r.request_id), False, unknown_action))
@@ -307,7 +293,11 @@ def _replay_fn():
                   "orig_id": orig, "final_id": cur} for cur, orig in current.items() if cur != orig]
         rows += [{"request_id": None, "applied": None, "reason": None, "kind": "deleted",
                   "orig_id": orig, "final_id": None} for orig in deleted]
-        return pd.DataFrame(rows, columns=["request_id", "applied", "reason", "kind", "orig_id", "final_id"])
+        rows += [{"request_id": None, "applied": None, "reason": None, "kind": "tiers",
+                  "orig_id": orig, "final_id": cur} for cur, origs in lying.items() for orig in origs if cur != orig]
+        rows += [{"request_id": None, "applied": None, "reason": None, "kind": "tiers",
+                  "orig_id": orig, "final_id": None} for orig in dropped]
+        return pd.DataFrame(rows, columns=["request_id", "applied", "reason", "kind", "orig_id", "final_id"], dtype=object)
 
     return _simulate
 
@@ -316,6 +306,7 @@ def _replay_fn():
 class Applied:
     fates: DataFrame         # request_id, applied, reason
     id_map: DataFrame        # orig_id, final_id (null when deleted)
+    tier_map: DataFrame      # the same for tiers, those without a game included
     games: DataFrame         # games after the requests
     tiers: DataFrame         # prize tiers after the requests
 
@@ -335,8 +326,8 @@ def apply_requests(games: DataFrame, tiers: DataFrame, requests: DataFrame) -> A
     reqs = requests.join(labels.withColumnRenamed("id", "game_id"), "game_id") \
         .select("label", F.lit("request").alias("_kind"), "request_id", "requested_at", "action",
                 "game_id", "new_game_id")
-    named = labels.join(games.select(F.col("game_id").alias("id")), "id", "left_semi")
-    exists = named.select("label", F.lit("exists").alias("_kind"),
+    known = labels.join(games.select(F.col("game_id").alias("id")), "id", "left_semi")
+    exists = known.select("label", F.lit("exists").alias("_kind"),
                           F.lit(None).cast("long").alias("request_id"),
                           F.lit(None).cast("timestamp").alias("requested_at"),
                           F.lit(None).cast("string").alias("action"),
@@ -345,17 +336,18 @@ def apply_requests(games: DataFrame, tiers: DataFrame, requests: DataFrame) -> A
     ensure_checkpoint_dir(requests.sparkSession)
     out = out.checkpoint()
     fates = out.filter(F.col("kind") == "request").select("request_id", "applied", "reason")
-    id_map = out.filter(F.col("kind") != "request").select("orig_id", "final_id")
-    m = id_map.withColumnRenamed("orig_id", "game_id").withColumn("_named", F.lit(True))
+    id_map = out.filter(F.col("kind").isin("moved", "deleted")).select("orig_id", "final_id")
+    tier_map = out.filter(F.col("kind") == "tiers").select("orig_id", "final_id")
+    named = lambda ids: ids.withColumnRenamed("orig_id", "game_id").withColumn("_named", F.lit(True))
     # A game named in the map is deleted when its final id is null.
     keep = F.col("_named").isNull() | F.col("final_id").isNotNull()
-    g = games.join(m, "game_id", "left")
+    g = games.join(named(id_map), "game_id", "left")
     new_games = g.filter(keep).withColumn("game_id", F.coalesce("final_id", "game_id")) \
         .select(games.columns)
-    t = tiers.join(m, "game_id", "left")
+    t = tiers.join(named(tier_map), "game_id", "left")
     new_tiers = t.filter(keep).withColumn("game_id", F.coalesce("final_id", "game_id")) \
         .select(tiers.columns)
-    return Applied(fates, id_map, new_games, new_tiers)
+    return Applied(fates, id_map, tier_map, new_games, new_tiers)
 
 
 def cascade_rekey(games: DataFrame, tiers: DataFrame, requests: DataFrame) -> Applied:
@@ -366,8 +358,10 @@ def cascade_rekey(games: DataFrame, tiers: DataFrame, requests: DataFrame) -> Ap
 def moved_games(applied: Applied, tiers: DataFrame) -> DataFrame:
     """One row per game whose id changed: old id, final id and tiers that followed."""
     moved = applied.id_map.filter(F.col("final_id").isNotNull())
-    counts = tiers.groupBy("game_id").agg(F.count(F.lit(1)).alias("tiers_moved"))
-    return moved.join(counts, moved["orig_id"] == counts["game_id"], "left").select(
+    counts = tiers.groupBy("game_id").agg(F.count(F.lit(1)).alias("n")) \
+        .join(applied.tier_map.withColumnRenamed("final_id", "_to"), F.col("game_id") == F.col("orig_id")) \
+        .groupBy("_to").agg(F.sum("n").alias("tiers_moved"))
+    return moved.join(counts, moved["final_id"] == counts["_to"], "left").select(
         F.col("orig_id").alias("old_id"), F.col("final_id").alias("new_id"),
         F.coalesce("tiers_moved", F.lit(0)).cast("long").alias("tiers_moved"))
 
@@ -383,5 +377,5 @@ def write_tables(applied: Applied, warehouse: Warehouse, label: str) -> Applied:
     if not unique_ids_hold(g):
         raise ValueError("a game id is used twice after the requests")
     t = warehouse.write(f"prize_tiers_{label}", applied.tiers)
-    return Applied(applied.fates, applied.id_map, g, t)
+    return Applied(applied.fates, applied.id_map, applied.tier_map, g, t)
 

@@ -17,7 +17,7 @@ from tierwise.plans import appends
 from tierwise.plans import maintenance
 from tierwise.plans import load as load_plan
 from tierwise.plans.warehouse import Warehouse
-from tierwise.session import new_run_dir
+from tierwise.session import new_run_dir, stored
 from tierwise.sources import catalog, details
 from tierwise.sources.tables import Tables
 from tierwise.streaming import jobs as streams
@@ -351,6 +351,29 @@ def forecast_prizes_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.forecast_prizes_remaining(t.detail_responses, t.games)
 
 
+def claims_per_ticket_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.claims_per_ticket_price(Tables(spark, data_dir).detail_responses)
+
+
+def tier_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    snaps = history.snapshots(Tables(spark, data_dir).detail_responses, unique_tiers_only=True)
+    return stored(history.compacted_history(snaps), "compacted-history")
+
+
+def monthly_prize_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.monthly_prize_history(Tables(spark, data_dir).detail_responses)
+
+
+def stale_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return history.stale_games(t.catalog_fetches, t.detail_responses, t.games)
+
+
+def expected_return_per_dollar(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return analytics.expected_return_per_dollar(t.games, t.prize_tiers)
+
+
 # --- maintenance ----------------------------------------------------------------------
 
 def _load_ts() -> dt.datetime:

@@ -161,7 +161,7 @@ def stream_incremental_load(spark: SparkSession, catalog_fetches: DataFrame, sou
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load_plan.run_load(spark, catalog_fetches, batch, warehouse,
-                           order_fields=load_plan.LANDED_ORDER)
+                           order_fields=load_plan.LANDED_ORDER, landed_only=True)
 
     return _run(responses.writeStream.foreachBatch(load_batch),
                 os.path.join(warehouse.root, "_stream_checkpoint"), available_now)
