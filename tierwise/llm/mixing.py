@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.llm.common import WORD, stored
+from tierwise.llm.common import WORD
+from tierwise.session import stored
 
 #: Documents rounded one after another in a block, on average.
 BLOCK = 128

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.llm.common import mixed, runs_of, stored, text_buffer
-from tierwise.llm.graph import components
+from tierwise.llm.common import mixed, runs_of, text_buffer
+from tierwise.operators.graph import components
+from tierwise.session import stored
 
 #: A pair at the threshold of 0.8 meets in no band with probability (1 - 0.8 ** 7) ** 50, about 8e-6.
 BANDS, ROWS = 50, 7
