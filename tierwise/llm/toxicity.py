@@ -126,15 +126,17 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, sum(a * b for a, b in zip(self.weights, self.features(text)))))))
 
 
-def choose_terms(counts: list[tuple[str, int, int, int]], toxic: int, clean: int, most: int = 500) -> dict[str, bool]:
+def choose_terms(counts: list[tuple[str, int, int, int]], toxic: int, clean: int, most: int = 100) -> dict[str, bool]:
     """Terms that labels single out, from (term, toxic documents, clean ones, toxic ones with it as a word).
 
     A term counts if chance would hardly give it so many toxic documents. Of terms that begin with one
     another, the one with the best counts stays. The value says whether it is mostly a whole word.
     """
     share = (toxic + 1) / (toxic + clean + 2)
+    # More documents bring more rare terms, of which some are toxic by chance.
+    least = 2 + math.log(toxic + clean + 2)
     good = [(a - 4 * b, a, len(t), t, w) for t, a, b, w in counts
-            if a * -math.log(share) - b * 4 > 7.5 and a > 4 * b]
+            if a * -math.log(share) - b * 4 > least and a > 4 * b]
     out: dict[str, bool] = {}
     begins: set[str] = set()
     for _, a, _, term, whole in sorted(good, reverse=True):
