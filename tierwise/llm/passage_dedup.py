@@ -60,7 +60,7 @@ def stretches(raw: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     count = np.diff(np.append(begin, len(least)))
     begin, count = begin[inside[begin]], count[inside[begin]]
     doc = np.searchsorted(offsets, begin, "right") - 1
-    return doc, begin, count, least[begin]
+    return doc, begin, count, mixed(least[begin])        # least hashes are small; buckets need them spread evenly
 
 
 def _spread(length: int, buckets: int):
