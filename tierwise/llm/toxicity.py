@@ -210,7 +210,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> Tox
             yield pa.RecordBatch.from_arrays([pa.array([draft.features(t) for t in batch.column(0).to_pylist()],
                                                        pa.list_(pa.float64())), batch.column(1)], names=["x", "toxic"])
 
-    rows = known.mapInArrow(count, "x array<double>, toxic int").orderBy("toxic", "x").collect()
+    rows = sorted(known.mapInArrow(count, "x array<double>, toxic int").collect())   # at most ``sample`` rows
     x, y = np.array([r["x"] for r in rows]), np.array([r["toxic"] for r in rows], float)
     weights = fit_weights(x, y)
     while min(weights[1:]) < 0:                          # a hit never makes a text look cleaner
