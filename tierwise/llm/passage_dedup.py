@@ -22,7 +22,8 @@ from tierwise.llm.suffix_array import same_as_previous, sort_suffixes
 
 #: Bytes of the short strings that are hashed.
 _SHORT = 16
-_FIELDS = {"key": np.uint64, "doc": np.int64, "tag": np.uint16, "start": np.int32, "count": np.uint8}
+#: A bucket needs the lower half of a fingerprint only; the upper half chose the bucket.
+_FIELDS = {"key": np.uint32, "doc": np.int64, "tag": np.uint16, "start": np.int32, "count": np.uint8}
 _PACKED = "bucket int, sizes array<long>, " + ", ".join(f"{c} binary" for c in [*_FIELDS, "bytes"]) + ", gone binary"
 _NO_ID = np.iinfo(np.int64).min
 _GONE = np.dtype([("doc", np.int64), ("tag", np.uint16), ("first", np.int32), ("end", np.int32)])
