@@ -99,7 +99,7 @@ def test_encoder_equals_the_tokenizer():
     plain.encode_special_tokens = True
     encode = TextEncoder(TOKENIZER).ids
     for text in ["a  b", "\n\nx", " x ", "a\tb c", "a \nb", "don't, it's 12,5!?", "é\n\n ü", "a,b. c..", "x y z",
-                 "<|endoftext|> z", "日本 語。"]:
+                 "<|endoftext|> z", "日本 語。", "a b*** c_d_ e-' f\"", "x'# y#'s\nÉté ß&&&\nz"]:
         assert encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 

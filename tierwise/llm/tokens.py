@@ -8,14 +8,15 @@ encoded once per worker; the ids are those of encoding the whole text at once.
 from __future__ import annotations
 
 import re
+import string
 import struct
 
 import numpy as np
 
 #: A place where a text may be cut without changing its ids.
 _CUT = re.compile(r"\S(?=[ \n]\S)")
-#: Marks after a word that the split pattern always keeps apart from it.
-_MARKS = ".,;:!?"
+#: Marks after a word that the split pattern always keeps apart from it; an apostrophe may begin a suffix.
+_MARKS = string.punctuation.replace("'", "")
 #: Byte-level vocabularies spell printable bytes as themselves and all others, in order, from U+0100 on.
 _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _SPELLED = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTED)}
@@ -34,24 +35,28 @@ class _Words(dict):
         self._tokenize = tokenizer.model.tokenize
         self.alone: dict[str, bytes] = {}
 
+    def _letters(self, word: str, before: str = "") -> bytes:
+        """The ids of letters alone: the split pattern keeps them together, so the model needs no splitting."""
+        spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_SPELLED)
+        found = [token.id for token in self._tokenize(before + spelled)]
+        return struct.pack(f"<{len(found)}I", *found)
+
     def piece(self, text: str) -> bytes:
         """The ids of a piece of text that stands alone."""
         ids = self.alone.get(text)
         if ids is None:
-            found = self._tokenizer.encode(text, add_special_tokens=False).ids
-            ids = self.alone[text] = struct.pack(f"<{len(found)}I", *found)
+            if text.isalpha():
+                ids = self._letters(text)
+            else:
+                found = self._tokenizer.encode(text, add_special_tokens=False).ids
+                ids = struct.pack(f"<{len(found)}I", *found)
+            self.alone[text] = ids
         return ids
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(_MARKS)
         if stem.isalpha():
-            if len(stem) < len(word):
-                ids = self[stem] + self.piece(word[len(stem):])
-            else:
-                # The split pattern keeps the space and the word together, so the model alone gives the ids.
-                spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_SPELLED)
-                found = [token.id for token in self._tokenize(_SPACE + spelled)]
-                ids = struct.pack(f"<{len(found)}I", *found)
+            ids = self[stem] + self.piece(word[len(stem):]) if len(stem) < len(word) else self._letters(word, _SPACE)
         else:
             body = word.removeprefix("\n")
             if not body or body[0].isspace() or body[-1].isspace():
