@@ -3,21 +3,73 @@
 Documents are parsed once into a ``VARIANT``; an object is then viewed as a
 ``map<string, variant>`` whose keys keep their original spelling, so a key
 given twice in different cases shows up as two entries and can be refused.
-(A key repeated in exactly the same spelling makes the body fail to parse.)
+A variant can't hold one spelling twice; in the few bodies that have such keys,
+:func:`with_parsed` first tells them apart by their letter case.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import json
+from collections import Counter
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT32_MIN = -(2 ** 31)
 INT32_MAX = 2 ** 31 - 1
 
 
+_END = "end of body"
+
+
 def parse(body: Column) -> Column:
-    """The body as a variant, null when it is not well-formed JSON."""
-    return F.try_parse_json(body)
+    """The body as a variant, null when it is not one well-formed JSON value with distinct keys."""
+    # The parser ignores what follows the first value, so the body is read as the first of two list items.
+    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f', "{_END}"]')))
+    only = F.transform(F.array(both), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string") == _END, F.try_variant_get(v, "$[0]", "variant")))
+    return F.get(only, 0)
+
+
+def _tell_apart(pairs: list[tuple[str, object]]) -> dict[str, object]:
+    """An object in which the last of equal keys keeps its spelling and an earlier one swaps its letter case."""
+    left = Counter(key for key, _ in pairs)
+    names = set(left)
+    out: dict[str, object] = {}
+    for key, value in pairs:
+        left[key] -= 1
+        if not left[key]:
+            out[key] = value
+        elif key.swapcase() not in names:
+            out.setdefault(key.swapcase(), value)
+    return out
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _with_distinct_keys(body: str) -> str | None:
+    try:
+        return json.dumps(json.loads(body, object_pairs_hook=_tell_apart, parse_constant=_refuse))
+    except (ValueError, RecursionError):
+        return None
+
+
+def with_parsed(df: DataFrame, name: str, text: str = "_text") -> DataFrame:
+    """Add the variant of ``body`` as ``name``, and as ``text`` the JSON it was read from.
+
+    Only bodies that don't parse at once go through Python, which finds the few that merely repeat a key.
+    """
+    @F.pandas_udf("string")
+    def distinct_keys(body: pd.Series) -> pd.Series:
+        return body.map(_with_distinct_keys, na_action="ignore")
+
+    df = df.withColumn("_once", parse(F.col("body")))
+    df = df.withColumn("_again", distinct_keys(F.when(F.col("_once").isNull(), F.col("body"))))
+    return df.withColumns({name: F.coalesce("_once", parse(F.col("_again"))),
+                           text: F.coalesce("_again", "body")}).drop("_once", "_again")
 
 
 def as_object(v: Column) -> Column:

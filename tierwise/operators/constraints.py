@@ -6,7 +6,7 @@ decoded detail with its tiers nested (``tiers: array<struct>``), using
 higher-order functions inside the row, so they need no shuffle. Key checks
 use per-key aggregates (partially aggregated before the shuffle) and joins
 whose build side holds one row per key, so a hot key never gathers in one
-task and no pairs within a key group are emitted.
+task. Only the identifier check lists, for each clash, all ids of its key.
 """
 
 from __future__ import annotations
@@ -139,7 +139,8 @@ def check_unique_identifier(candidates: DataFrame, games: DataFrame) -> DataFram
     """
     # The candidates are read by three branches below; checkpoint them once.
     ensure_checkpoint_dir(candidates.sparkSession)
-    c = with_identifier_key(candidates).filter(F.col("ident_key").isNotNull()).checkpoint()
+    c = with_identifier_key(candidates.select("response_id", "game_id", "game_identifier", "order")) \
+        .filter(F.col("ident_key").isNotNull()).checkpoint()
     firsts = c.groupBy("ident_key", "game_id").agg(F.min("order").alias("first"))
     ranked = firsts.groupBy("ident_key").agg(
         F.min(F.struct("first", "game_id")).alias("m1"))

@@ -60,7 +60,9 @@ def decoded_responses(detail_responses: DataFrame) -> DataFrame:
         detail_responses.withColumn("_raw", F.col("body")),
         keep=["fetch_id", "pos", "requested_id", "fetched_at", "landed_at", "status", "_raw"])
     success = det.is_success(F.col("status"))
-    d = d.withColumn("body", F.when(~(success & F.col("accepted")), F.col("_raw"))).drop("_raw")
+    d = d.withColumn("body", F.when(~(success & F.col("accepted")), F.col("_raw")))
+    # A load reads none of these, and they would go through its shuffles and checkpoints.
+    d = d.drop("_raw", "present", "start_text", "rt_source", "rt_path_ok", "rt_nodes")
     return d.dropDuplicates(["fetch_id", "pos"])
 
 
@@ -289,7 +291,8 @@ def run_load(spark: SparkSession, catalog_fetches: DataFrame, detail_responses:
         bad = decision.candidates.filter(F.col("outcome") == REJECTED).agg(F.min("order").alias("o")).first()
         first_bad = bad.o if bad and bad.o is not None else None
         if first_bad is not None:
-            loaded = loaded.filter(F.col("order") < F.struct(*[F.lit(v) for v in first_bad]))
+            bound = F.struct(*[F.lit(v).alias(c) for c, v in first_bad.asDict().items()])
+            loaded = loaded.filter(F.col("order") < bound.cast(loaded.schema["order"].dataType))
     staged = warehouse.write(f"_staging/{load_id}/games", loaded.select(
         "response_id", "fetch_id", "pos", "run_fetched_at", *schemas.GAME_SCALARS, "tiers",
         F.size("tiers").alias("tier_count"), F.lit(load_id).alias("load_id")))

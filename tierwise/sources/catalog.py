@@ -36,7 +36,7 @@ def decode_runs(catalog_fetches: DataFrame) -> DataFrame:
     Entries are ``array<struct<pos, game_id>>`` in array order. All work is
     per row, so this is a map-only stage over the landed runs.
     """
-    v = J.parse(F.col("body"))
+    v = F.col("_v")
     arr = J.as_array(v)
 
     def entry(el, i):
@@ -44,9 +44,8 @@ def decode_runs(catalog_fetches: DataFrame) -> DataFrame:
         return F.struct(i.alias("pos"), game_id.alias("game_id"), ok.alias("ok"))
 
     entries = F.transform(arr, entry)
-    staged = catalog_fetches.select(
-        "fetch_id", "fetched_at", "status",
-        v.alias("_v"), entries.alias("_entries"))
+    staged = J.with_parsed(catalog_fetches, "_v").select(
+        "fetch_id", "fetched_at", "status", "_v", entries.alias("_entries"))
     ok2xx = F.col("status").between(200, 299)
     empty = J.is_json_null(F.col("_v")) | (F.size(F.col("_entries")) == 0)
     all_ok = F.forall(F.col("_entries"), lambda e: e["ok"])

@@ -65,7 +65,7 @@ def successful_responses(detail_responses: DataFrame) -> DataFrame:
 
 def _int_field(b: J.Bound, default) -> tuple[Column, Column]:
     good = ~b.present | b.is_int32()
-    value = F.when(b.present, b.int_value().cast("int")).otherwise(F.lit(default).cast("int"))
+    value = F.when(b.present, b.int_value().try_cast("int")).otherwise(F.lit(default).cast("int"))
     return good, value
 
 
@@ -133,8 +133,7 @@ def decode_details(responses: DataFrame, keep: list[str] | None = None) -> DataF
     """
     keep = [c for c in (keep if keep is not None else responses.columns)
             if c not in ("body", "response_id")]
-    v = J.parse(F.col("body"))
-    parsed = responses.select("response_id", *keep, J.as_object(v).alias("_obj"))
+    parsed = J.with_parsed(responses, "_v").select("response_id", *keep, J.as_object(F.col("_v")).alias("_obj"))
     # Each key is looked up once into its own column; the rules below read
     # those columns, so the map scans are not repeated in every rule.
     obj = F.col("_obj")
@@ -168,7 +167,7 @@ def decode_details(responses: DataFrame, keep: list[str] | None = None) -> DataF
     start_date = F.when(sd.present, start_parsed).otherwise(default_start_date())
     ap = b["amountPrinted"]
     checks.append(~ap.present | ap.is_int32() | ap.is_null())
-    amount = F.when(ap.present & ap.is_int32(), ap.int_value().cast("int"))
+    amount = F.when(ap.present & ap.is_int32(), ap.int_value().try_cast("int"))
     decoded_tiers = F.col("_tiers")
     checks.append(~pt.present | F.col("_tiers_null") | F.col("_tiers_array"))
     checks.append(F.coalesce(F.forall(decoded_tiers, lambda t: t["ok"]), F.lit(True)))
@@ -243,33 +242,17 @@ def detail_scan(detail_responses: DataFrame) -> DataFrame:
 
 
 def json_fields_any_case(detail_responses: DataFrame) -> DataFrame:
-    """Model keys present at the top level of each successful JSON object body.
+    """Model keys present at the top level of each successful JSON object body, and their JSON types.
 
-    Keys come from ``json_object_keys``, which keeps a repeated key, so a key
-    given twice (in the same or another case) reports ``repeated``.
+    A key given twice, in the same or another case, has the type ``repeated``.
     """
-    ok = successful_responses(detail_responses).select("response_id", "body")
-    keys = F.json_object_keys(F.col("body"))
-    obj = J.as_object(J.parse(F.col("body")))
-    rows = []
-    for key in MODEL_KEYS:
-        spelled = F.filter(keys, lambda k: F.lower(k) == F.lit(key.lower()))
-        n = F.size(spelled)
-        value = F.try_element_at(obj, F.get(spelled, 0))
-        raw = F.call_function("get_json_object", F.col("body"), F.concat(F.lit("$."), F.get(spelled, 0)))
-        fallback = (F.when(raw.isNull(), F.lit("null"))
-                    .when(raw.startswith("{"), F.lit("object"))
-                    .when(raw.startswith("["), F.lit("array"))
-                    .when(raw.isin("true", "false"), F.lit("boolean"))
-                    .when(raw.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"), F.lit("number"))
-                    .otherwise(F.lit("string")))
-        jtype = (F.when(n > 1, F.lit("repeated"))
-                 .when(obj.isNotNull(), J.json_type(value))
-                 .otherwise(fallback))
-        rows.append(F.when(n > 0, F.struct(F.lit(key).alias("field"), jtype.alias("json_type"))))
-    return ok.filter(keys.isNotNull()).select(
-        "response_id", F.explode(F.array_compact(F.array(*rows))).alias("f")) \
-        .select("response_id", "f.field", "f.json_type")
+    bodies = J.with_parsed(successful_responses(detail_responses).select("response_id", "body"), "_v")
+    obj = J.as_object(F.col("_v"))
+    found = F.transform(F.array(*[F.struct(F.lit(k).alias("field"), J.lookup(obj, k).alias("k")) for k in MODEL_KEYS]),
+                        lambda x: F.when(x["k"]["n"] > 0, F.struct(
+                            x["field"].alias("field"),
+                            F.when(x["k"]["n"] > 1, "repeated").otherwise(J.json_type(x["k"]["v"])).alias("json_type"))))
+    return bodies.filter(obj.isNotNull()).select("response_id", F.inline(F.array_compact(found)))
 
 
 def field_defaults(detail_responses: DataFrame) -> DataFrame:
@@ -281,17 +264,12 @@ def field_defaults(detail_responses: DataFrame) -> DataFrame:
 
 def start_dates(detail_responses: DataFrame) -> DataFrame:
     """The start date text of each JSON object body and its parsed UTC wall-clock time."""
-    ok = successful_responses(detail_responses)
-    obj = J.as_object(J.parse(F.col("body")))
-    keys = F.json_object_keys(F.col("body"))
-    spelled = F.get(F.filter(keys, lambda k: F.lower(k) == F.lit("startdate")), 0)
-    text = F.coalesce(
-        F.when(obj.isNotNull(),
-               F.when(F.schema_of_variant(F.try_element_at(obj, spelled)) == "STRING",
-                      F.try_variant_get(F.try_element_at(obj, spelled), "$", "string"))),
-        F.when(obj.isNull() & F.col("body").startswith("{"),
-               F.call_function("get_json_object", F.col("body"), F.concat(F.lit("$."), spelled))))
-    return ok.select("response_id", text.alias("start_text")) \
+    bodies = J.with_parsed(successful_responses(detail_responses).select("response_id", "body"), "_v")
+    # Variants sort their keys, so which of several comes first is read from the text.
+    first = F.get(F.filter(F.json_object_keys("_text"), lambda k: F.lower(k) == "startdate"), 0)
+    value = F.try_element_at(J.as_object(F.col("_v")), first)
+    text = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return bodies.select("response_id", text.alias("start_text")) \
         .filter(F.col("start_text").isNotNull()) \
         .select("response_id", "start_text", parse_start_date(F.col("start_text")).alias("start_date"))
 
