@@ -185,14 +185,23 @@ def test_repeated_lines(docs, none, texts):
     for r in sorted(drop_repeated_lines(docs).collect(), key=lambda r: r.doc_id):
         lines = (texts[r.doc_id] or "").split("\n")
         gone = set()
-        for i in range(len(lines) - 2):
-            window = tuple(lines[i:i + 3])
-            gone |= {i, i + 1, i + 2} if window in seen else set()
-            seen.add(window)
+        for i in range(len(lines)):
+            for end in range(i + 1, len(lines) + 1):
+                run = tuple(lines[i:end])
+                if len(run) >= 3 or len(" ".join(run).split()) >= 50 or len(run) == len(lines):
+                    gone |= {*range(i, end)} if run in seen else set()
+                    seen.add(run)
         assert r.text == "\n".join(line for i, line in enumerate(lines) if i not in gone)
     assert drop_repeated_lines(none).count() == 0
 
 
+def test_repeated_lines_shorter_than_a_window(spark):
+    long_, half, rest = "one " * 50, "two " * 30, "three " * 20
+    rows = ["\n".join(["a", long_, half, rest, "b"]), long_, f"c\n{long_}", f"{half}\n{rest}\nd", f"{half}\ne", "b", "b"]
+    left = drop_repeated_lines(spark.createDataFrame([*enumerate(rows)], "doc_id long, text string"))
+    assert [r.text for r in left.orderBy("doc_id").collect()] == [rows[0], "", "c", "d", rows[4], "b", ""]
+
+
 def test_token_files(docs, none, texts):
     encode = TextEncoder(TOKENIZER).ids
     start = 0

@@ -96,7 +96,7 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without runs of three or more lines that occur earlier."""
+    """Each document without runs of three or more lines, or 50 or more words, that occur earlier."""
     return drop_repeated_lines(_table(spark, data_dir, "documents"))
 
 
