@@ -30,9 +30,18 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    kept = near_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near-duplicates: the one with the smallest ``doc_id``, a null one last.
+
+    Rows are told apart by a key of their own, as a ``doc_id`` may be null or occur twice.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")),
+                  "near-dedup-rows")
+    groups = near_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    ids = rows.select("row", "doc.doc_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+            .groupBy("component_id").agg(F.min(order)["row"].alias("row")).select("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

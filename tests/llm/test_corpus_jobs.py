@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_copies
 from tierwise.llm.exact_dedup import copy_groups, distinct_texts
 from tierwise.llm.line_dedup import drop_repeated_lines
 from tierwise.llm.mixing import mix_sources
@@ -143,6 +144,17 @@ def test_near_groups(docs, none, texts):
     assert near_groups(none).count() == 0
 
 
+def test_one_of_each_near_group_stays_whatever_its_id(spark, none):
+    words = [f"word{k}" for k in range(100)]
+    near, other, third = " ".join(words), " ".join(words[::-1]), " ".join(words[::3])
+    rows = [(None, other), (None, third), (None, None), (None, ""), (7, near), (7, near + " end"), (3, near + " stop"),
+            (None, near + " last"), (8, other + " end")]
+    left = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+    assert sorted(map(str, map(tuple, left.collect()))) \
+        == sorted(map(str, [(8, other + " end"), (None, third), (None, None), (None, ""), (3, near + " stop")]))
+    assert drop_near_copies(spark, none, "").count() == 0
+
+
 def test_mix(docs, none, texts):
     rows = mix_sources(docs).collect()
     assert sorted(map(str, rows)) == sorted(map(str, mix_sources(docs.repartition(7)).collect()))
