@@ -4,6 +4,9 @@ Every string of ``length`` bytes has a fingerprint: the least hash of the short
 a text whose strings have the same fingerprint goes, with its bytes, to the task of that fingerprint, so
 equal strings meet there. Stretches that no other document shares a fingerprint with are dropped; the
 suffixes of the others are sorted, and common prefixes of neighbours show which strings are equal.
+
+A passage that many documents have makes its fingerprints common, and the strings at its edges differ in
+each document. Strings of common fingerprints are therefore sent one by one, each to the task of its own hash.
 """
 
 from __future__ import annotations
@@ -64,8 +67,34 @@ def stretches(raw: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     return doc, begin, count, mixed(least[begin])        # least hashes are small; buckets need them spread evenly
 
 
-def _spread(length: int, buckets: int):
-    """Pack the stretches of each slice of documents by bucket; copies within the slice are settled here."""
+def _fingerprint_sizes(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                _, _, count, key = stretches(*text_buffer(whole.column(0).slice(at, 1000)), length)
+                keys, which = np.unique(key, return_inverse=True)
+                size = np.bincount(which, count + length - 1, len(keys)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(size)], names=["key", "size"])
+    return run
+
+
+def common_fingerprints(docs: DataFrame, length: int, limit: int) -> np.ndarray:
+    """Fingerprints whose stretches take more than about ``limit`` bytes, in order, estimated from a sample.
+
+    The sample has some 200 stretches of a fingerprint at the limit. One that is missed costs memory, not results.
+    """
+    share = min(1.0, (16 << 10) / limit)
+    some = docs.select("text") if share == 1 else docs.select("text").sample(share, seed=1)
+    sizes = some.mapInArrow(_fingerprint_sizes(length), "key long, size long").groupBy("key").agg(F.sum("size").alias("size"))
+    rows = sizes.where(F.col("size") > limit * share / 2).select("key").collect()
+    return np.sort(np.array([r.key for r in rows], np.int64).view(np.uint64))
+
+
+def _spread(length: int, buckets: int, common: np.ndarray):
+    """Pack the stretches of each slice of documents by bucket; copies within the slice are settled here.
+
+    Stretches of ``common`` fingerprints are cut into single strings, which have their hash for a fingerprint.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd", 1)
         for whole in batches:
@@ -85,12 +114,20 @@ def _spread(length: int, buckets: int):
                     doc, key = np.repeat(doc, parts), np.repeat(key, parts)
                     begin = np.repeat(begin, parts) + nth * count_max
                     count = np.minimum(np.repeat(count, parts) - nth * count_max, count_max)
+                sums = np.zeros(len(raw) + 1, np.uint64)
+                np.cumsum(mixed(np.arange(1, 257, dtype=np.uint64))[raw] * _power(len(raw)), out=sums[1:])
+                single = np.isin(key, common)
+                if single.any():
+                    parts = np.where(single, count, 1)
+                    single = np.repeat(single, parts)
+                    doc, key, count = (np.repeat(v, parts) for v in (doc, key, np.where(parts > 1, 1, count)))
+                    begin = _ranges(begin, parts)
+                    places = begin[single]
+                    key[single] = mixed((sums[places + length] - sums[places]) * _unpower(len(raw))[places])
                 ids = batch.column(0).fill_null(_NO_ID).to_numpy()[doc]
                 tags = batch.column(2).to_numpy()[doc].astype(np.uint16)
                 starts = begin - offsets[doc]
                 # Equal stretches: only those of the smallest id may be first; the others go at once.
-                sums = np.concatenate([[0], np.cumsum(mixed(np.arange(1, 257, dtype=np.uint64))[raw]
-                                                      * _power(len(raw)), dtype=np.uint64)])
                 content = (sums[begin + count + length - 1] - sums[begin]) * _unpower(len(raw))[begin] + key
                 order = np.lexsort((ids, content))
                 head = np.ones(len(order), bool)
@@ -98,9 +135,13 @@ def _spread(length: int, buckets: int):
                 smallest = ids[order][np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
                 later = np.zeros(len(order), bool)
                 later[order] = ids[order] > smallest
-                gone = np.zeros(int(later.sum()), _GONE)
-                gone["doc"], gone["tag"], gone["first"] = ids[later], tags[later], starts[later]
-                gone["end"] = starts[later] + count[later] + length - 1
+                drop = np.flatnonzero(later)             # in the order of the text; those that overlap are joined
+                ends = starts[drop] + count[drop] + length - 1
+                new = np.ones(len(drop), bool)
+                new[1:] = (doc[drop[1:]] != doc[drop[:-1]]) | (starts[drop[1:]] > ends[:-1])
+                gone = np.zeros(int(new.sum()), _GONE)
+                gone["doc"], gone["tag"], gone["first"] = ids[drop[new]], tags[drop[new]], starts[drop[new]]
+                gone["end"] = ends[np.append(new[1:], True)] if len(drop) else 0
                 keep = np.flatnonzero(~later)
                 bucket = (key[keep] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
                 keep = keep[np.argsort(bucket, kind="stable")]
@@ -251,7 +292,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, bucket_bytes: in
     docs = docs.select("doc_id", text.alias("text"), (F.xxhash64(text).bitwiseAND(0xFFFF)).cast("int").alias("code"),
                        F.octet_length(text).cast("long").alias("size"))
     buckets = math.ceil((docs.agg(F.sum("size")).first()[0] or 1) / bucket_bytes)
-    packed = docs.mapInArrow(_spread(length, buckets), _PACKED)
+    common = common_fingerprints(docs, length, bucket_bytes)
+    packed = docs.mapInArrow(_spread(length, buckets, common), _PACKED)
     spans = (packed.repartitionById(buckets, F.col("bucket"))
              .mapInArrow(_find(length), "id long, tag int, first int, end int")
              .groupBy("id", "tag").agg(F.collect_list(F.struct("first", "end")).alias("spans")))
