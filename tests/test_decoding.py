@@ -1,6 +1,8 @@
 """Decoding of catalogs and details, and print runs in text, against results worked out by hand."""
 
 import datetime as dt
+import json
+import re
 
 from feed import ABSENT, DETAIL, catalogs, detail, nodes, responses, tier
 from tierwise.functions.extract import printed_tickets, printed_tickets_loose
@@ -98,3 +100,19 @@ def test_catalogs(spark):
         == [(1, 0, 7), (1, 4, -1), (1, 5, 7)]
     assert {r.fetch_id: r.reject_reason for r in C.catalog_rejects(runs).collect()} \
         == {2: C.EMPTY_CATALOG, 3: C.EMPTY_CATALOG} | dict.fromkeys(range(4, 10), C.BAD_CATALOG)
+
+
+def test_listing_changes_over_ranges_of_runs(spark):
+    listed = [{k, k + 1, 100} for k in range(1, 21)]
+    runs = catalogs(spark, *(json.dumps([{"massGameID": g} for g in sorted(ids)]) for ids in listed))
+    changes = C.listing_changes(runs)
+    found = {}
+    for r in changes.collect():
+        found.setdefault(r.fetch_id, set()).add((r.game_id, r.change))
+    ids = [r.fetch_id for r in runs.orderBy("fetched_at").collect()]
+    expected = {n: {(g, "added") for g in now - before} | {(g, "dropped") for g in before - now}
+                for n, before, now in zip(ids, [set(), *listed], listed)}
+    assert found == expected
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    windows = re.findall(r"lag\(fetch_id#.*?windowspecdefinition\((\w+)", plan)
+    assert windows and set(windows) == {"_pid"}          # no window sorts all runs in one task

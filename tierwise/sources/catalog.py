@@ -79,15 +79,15 @@ def valid_catalog_entries(catalog_fetches: DataFrame) -> DataFrame:
 def listing_changes(catalog_fetches: DataFrame) -> DataFrame:
     """Games added to or dropped from the catalog between consecutive usable runs.
 
-    Each usable run is paired with the previous usable run by a window over
-    the runs (one small row per run), then listed ids are compared with one
-    full outer join on (run, id). The first usable run lists all its ids as added.
+    Each usable run is paired with the previous usable run over ranges of time,
+    so that a long history of runs is sorted by many tasks, then listed ids are
+    compared with one full outer join on (run, id). The first usable run lists
+    all its ids as added.
     """
-    from pyspark.sql import Window as W
+    from tierwise.operators.history import with_previous
 
     runs = catalog_scan(catalog_fetches).select("fetch_id", "fetched_at").distinct()
-    order = W.orderBy("fetched_at", "fetch_id")
-    prev = runs.select("fetch_id", F.lag("fetch_id").over(order).alias("prev_fetch_id"))
+    prev = with_previous(runs, [], ["fetched_at", "fetch_id"], ["fetch_id"]).select("fetch_id", "prev_fetch_id")
     listed = valid_catalog_entries(catalog_fetches).select("fetch_id", "game_id").distinct()
     now = listed.join(prev, "fetch_id")
     before = listed.withColumnRenamed("fetch_id", "prev_fetch_id") \
