@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import Window
@@ -60,20 +61,24 @@ def test_claims_per_ticket_price(spark, sf0001, snaps):
 
 
 def test_monthly_history_has_no_gaps(spark, sf0001, snaps):
-    last = defaultdict(dict)
+    last, sums = defaultdict(dict), defaultdict(lambda: [0, 0, 0])
     for (game, _), seen in snaps.items():
         for r in seen:
             month = r.fetched_at.date().replace(day=1)
             last[game][month] = max(last[game].get(month, (r.fetched_at, 0)), (r.fetched_at, r.response_id))
+            for k, count in enumerate((r.total_prizes, r.paid_prizes, r.prizes_remaining)):
+                sums[r.response_id][k] += count or 0
     expected = []
     for game, ends in last.items():
         month = min(ends)
         while month <= max(ends):
             response = ends.get(month, (None, expected[-1][2] if expected else None))[1]
-            expected.append((game, month, response))
+            total, paid, remaining = sums[response]
+            ratio = (Decimal(paid) / total).quantize(Decimal("0.0001"), ROUND_HALF_UP) if total else None
+            expected.append((game, month, response, total, paid, remaining, ratio and ratio.normalize()))
             month = (month + dt.timedelta(days=32)).replace(day=1)
-    got = rows_of(Q.monthly_prize_history(spark, sf0001).select("game_id", "month", "response_id"))
-    assert same_bag(got, expected)
+    got = rows_of(Q.monthly_prize_history(spark, sf0001))
+    assert len(got) == len(expected) and set(got) == set(expected)
 
 
 def test_stale_games_and_expected_return(spark, sf0001):

@@ -247,12 +247,12 @@ def monthly_prize_history(detail_responses: DataFrame) -> DataFrame:
     # One row per game and month is left before the window, however often a game was fetched.
     ends = acc.select("game_id", F.trunc(utc_day(F.col("fetched_at")), "month").alias("month"), F.struct(
         "fetched_at", "response_id", *map(total, ["total_prizes", "paid_prizes", "prizes_remaining"])).alias("d")) \
-        .groupBy("game_id", "month").agg(F.max("d").alias("d"))
+        .groupBy("game_id", "month").agg(F.max("d").alias("d")).select("game_id", "month", "d.*")
     following = F.lead("month").over(Window.partitionBy("game_id").orderBy("month"))
     months = F.sequence("month", F.coalesce(F.add_months("following", -1), "month"), F.expr("interval 1 month"))
     filled = ends.withColumn("following", following).withColumn("month", F.explode(months))
-    return filled.select("game_id", "month", "d.response_id", "d.total_prizes", "d.paid_prizes", "d.prizes_remaining",
-                         numbers.ratio(F.col("d.paid_prizes"), F.col("d.total_prizes"), 4).alias("percent_tickets_sold"))
+    return filled.select("game_id", "month", "response_id", "total_prizes", "paid_prizes", "prizes_remaining",
+                         numbers.ratio(F.col("paid_prizes"), F.col("total_prizes"), 4).alias("percent_tickets_sold"))
 
 
 def stale_games(catalog_fetches: DataFrame, detail_responses: DataFrame, games: DataFrame,

@@ -193,7 +193,7 @@ def fill_missing_print_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_games_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     ok = details.successful_responses(Tables(spark, data_dir).detail_responses)
     day = F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / 86_400_000_000).cast("int"))
-    return ok.groupBy(day.alias("day")).agg(F.approx_count_distinct("requested_id", 0.02).alias("games"))
+    return ok.groupBy(day.alias("day")).agg(F.approx_count_distinct("requested_id", 0.01).alias("games"))
 
 
 # --- integrity checks ----------------------------------------------------------
