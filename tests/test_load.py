@@ -104,7 +104,7 @@ def test_interrupted_load_is_finished_once_by_a_rerun(spark, feed, warehouse):
     assert {r.load_id for r in warehouse.table("games").where("game_id > 6").collect()} == {result.load_id}
     again = L.run_load(spark, *feed, warehouse)
     assert again.loaded.count() == 0 and warehouse.table("games").count() == 9
-    assert warehouse._read_appended("quarantine").count() == 11
+    assert warehouse.appended("quarantine").count() == 11
 
 
 def test_failing_load_keeps_the_games_before_the_first_error(spark, feed, warehouse):
@@ -127,5 +127,5 @@ def test_stream_loads_what_one_load_would(spark, feed, warehouse, tmp_path):
         land(details.where(part), landed, part.replace(" ", ""))
         S.stream_incremental_load(spark, catalog, str(landed), warehouse, max_files_per_trigger=1)
     assert sorted(r.game_id for r in S.streamed_loads(warehouse).collect()) == [7, 9, 13]
-    rejects = {r.pos for r in warehouse._read_appended("quarantine").collect()}
+    rejects = {r.pos for r in warehouse.appended("quarantine").collect()}
     assert rejects == {None} | {k for k, (body, fate) in enumerate(ENTRIES) if body and fate not in ("loaded", "skipped")}

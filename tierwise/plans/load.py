@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -97,22 +98,26 @@ class LoadDecision:
     def loaded(self) -> DataFrame:
         return self.candidates.filter(F.col("outcome") == LOADED)
 
-    def outcomes(self) -> DataFrame:
-        """Every valid entry of a usable run, plus one row per rejected run."""
+    def entry_outcomes(self) -> DataFrame:
+        """Every valid entry of a usable run with its response (null: none landed) and fate."""
         failed = self.entries.filter(F.col("reason").isNotNull()).select(
-            "fetch_id", "pos", F.when(F.col("reason") != det.FETCH_FAILED, F.col("game_id"))
+            "response_id", "fetch_id", "pos", F.when(F.col("reason") != det.FETCH_FAILED, F.col("game_id"))
             .alias("game_id"), F.lit(REJECTED).alias("outcome"), "reason",
             F.array().cast("array<string>").alias("violations"))
         cand = self.candidates.select(
-            "fetch_id", "pos", "game_id", "outcome",
+            "response_id", "fetch_id", "pos", "game_id", "outcome",
             F.when(F.col("outcome") == REJECTED, F.lit(CONSTRAINT)).alias("reason"),
             F.when(F.col("outcome") == REJECTED, F.col("violations"))
              .otherwise(F.array().cast("array<string>")).alias("violations"))
+        return cand.unionByName(failed)
+
+    def outcomes(self) -> DataFrame:
+        """Every valid entry of a usable run, plus one row per rejected run."""
         runs = self.rejected_runs.select(
             "fetch_id", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("long").alias("game_id"),
             F.lit(REJECTED).alias("outcome"), F.col("reject_reason").alias("reason"),
             F.array().cast("array<string>").alias("violations"))
-        return cand.unionByName(failed).unionByName(runs)
+        return self.entry_outcomes().drop("response_id").unionByName(runs)
 
     def rejects(self) -> DataFrame:
         """Quarantine rows: every rejected run and entry with reason, violations and body."""
@@ -213,18 +218,23 @@ def decide(candidates: DataFrame, games: DataFrame, skip_stored: bool = True,
 
 
 def plan_load(catalog_fetches: DataFrame, detail_responses: DataFrame, games: DataFrame,
-              order_fields: list[str] = ORDER_FIELDS, landed_only: bool = False) -> LoadDecision:
+              order_fields: list[str] = ORDER_FIELDS, landed_only: bool = False,
+              rejected_runs: DataFrame | None = None) -> LoadDecision:
     """Decide every entry of a load without writing anything.
 
-    With ``landed_only``, entries without a response stay open for a later load.
+    With ``landed_only``, entries without a response stay open for a later load. Entries are decided on
+    a few narrow columns; names and tiers are joined back only where something reads them.
     """
     entries = entry_details(catalog_fetches, detail_responses)
     if landed_only:
         entries = entries.filter(F.col("response_id").isNotNull())
     entries = _checkpoint(entries)
-    candidates = _checkpoint(decide(candidates_of(entries, order_fields), games))
-    return LoadDecision(entries=entries, candidates=candidates,
-                        rejected_runs=cat.catalog_rejects(catalog_fetches))
+    candidates = candidates_of(entries, order_fields)
+    decided = _checkpoint(decide(candidates.select(
+        "fetch_id", "pos", "order", "game_id", "game_identifier", "local_violations"), games)
+        .select("fetch_id", "pos", "outcome", "violations"))
+    return LoadDecision(entries=entries, candidates=candidates.join(decided, ["fetch_id", "pos"]),
+                        rejected_runs=cat.catalog_rejects(catalog_fetches) if rejected_runs is None else rejected_runs)
 
 
 def stored_values(df: DataFrame) -> DataFrame:
@@ -274,8 +284,12 @@ class LoadInterrupted(RuntimeError):
 def run_load(spark: SparkSession, catalog_fetches: DataFrame, detail_responses: DataFrame,
              warehouse: Warehouse, load_ts: dt.datetime | None = None,
              on_error: str = "quarantine", stop_after_tiers: bool = False,
-             order_fields: list[str] = ORDER_FIELDS, landed_only: bool = False) -> LoadResult:
-    """Decide a load, stage it, then append tiers, games and rejects to ``warehouse``.
+             order_fields: list[str] = ORDER_FIELDS, landed_only: bool = False,
+             rejected_runs: DataFrame | None = None,
+             before_commit: Callable[[LoadResult], None] | None = None) -> LoadResult:
+    """Decide a load, stage it, then append tiers, rejects and games to ``warehouse``.
+
+    The games come last, as their rows make the load count. ``before_commit`` runs just before them.
 
     ``on_error="quarantine"`` stores every valid game and quarantines the
     rest. ``on_error="fail"`` stores only the games ordered before the first
@@ -284,7 +298,7 @@ def run_load(spark: SparkSession, catalog_fetches: DataFrame, detail_responses:
     load_id = f"ld-{uuid.uuid4().hex}"
     load_ts = load_ts or dt.datetime.now(dt.timezone.utc)
     games = warehouse.table("games")
-    decision = plan_load(catalog_fetches, detail_responses, games, order_fields, landed_only)
+    decision = plan_load(catalog_fetches, detail_responses, games, order_fields, landed_only, rejected_runs)
     loaded = stored_values(decision.loaded())
     first_bad = None
     if on_error == "fail":
@@ -310,10 +324,8 @@ def run_load(spark: SparkSession, catalog_fetches: DataFrame, detail_responses:
     warehouse.append("prize_tiers", tiers)
     if stop_after_tiers:
         raise LoadInterrupted(load_id)
-    warehouse.append("games", staged.withColumns(stamp))
-
     rejects = decision.rejects().withColumn("load_id", F.lit(load_id))
-    earlier = warehouse._read_appended("quarantine")
+    earlier = warehouse.appended("quarantine")
     if earlier is not None:
         seen = earlier.select("fetch_id", "pos", "reject_reason").distinct().alias("e")
         rejects = rejects.alias("r").join(
@@ -321,6 +333,9 @@ def run_load(spark: SparkSession, catalog_fetches: DataFrame, detail_responses:
             & (F.col("r.reject_reason") == F.col("e.reject_reason")), "left_anti")
     rejects.write.mode("append").parquet(warehouse.path("quarantine"))
     result = LoadResult(load_id, load_ts, decision, staged, tiers)
+    if before_commit:
+        before_commit(result)
+    warehouse.append("games", staged.withColumns(stamp))
     if first_bad is not None:
         raise ValueError(f"constraint reject at run order {tuple(first_bad)}; earlier games were stored")
     return result

@@ -4,12 +4,16 @@ A warehouse has a root folder holding one folder per table. It may start
 from seed tables (for example an existing export of ``games`` and
 ``prize_tiers``); reading a table returns the seed rows plus every row
 appended under the root. Nothing is ever rewritten in place: appends add
-files, and jobs that change rows write a new table folder.
+files, and jobs that change rows write a new table folder. A job that changes
+games together with their tiers writes both anew and then moves one pointer,
+the newest row of ``_generations``; until then readers see the old tables.
+Only one job may write to a warehouse at a time.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +22,32 @@ from tierwise import schemas
 from tierwise.sources.tables import read_path
 
 
+GENERATIONS = "_generations"
+#: Tables that are replaced together.
+REPLACED = ("games", "prize_tiers")
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
         self.spark = spark
         self.root = root
         self.seed_dir = seed_dir
 
+    def _generation(self) -> tuple[int, str]:
+        """The number and folder of the tables in use; (0, "") until they are first replaced."""
+        try:
+            rows = self.spark.read.schema("number int, folder string").parquet(os.path.join(self.root, GENERATIONS))
+        except AnalysisException:
+            return 0, ""
+        newest = rows.orderBy("number", ascending=False).first()
+        return tuple(newest) if newest else (0, "")
+
     def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
+        folder = self._generation()[1] if name in REPLACED else ""
+        return os.path.join(self.root, folder, name)
 
-    def _read_appended(self, name: str) -> DataFrame | None:
+    def appended(self, name: str) -> DataFrame | None:
+        """What was written to table ``name`` under the root; None if nothing was."""
         try:
             if name in schemas.TABLES:
                 return read_path(self.spark, self.path(name), name)
@@ -36,15 +56,15 @@ class Warehouse:
             return None
 
     def table(self, name: str) -> DataFrame:
-        """Seed rows (if any) plus everything appended under the root."""
+        """Seed rows, if any and not replaced since, plus everything appended under the root."""
         parts = []
-        if self.seed_dir is not None:
+        if self.seed_dir is not None and not (name in REPLACED and self._generation()[0]):
             seed = os.path.join(self.seed_dir, f"{name}.parquet")
             try:
                 parts.append(read_path(self.spark, seed, name))
             except AnalysisException:
                 pass
-        appended = self._read_appended(name)
+        appended = self.appended(name)
         if appended is not None:
             parts.append(appended)
         if not parts:
@@ -54,6 +74,15 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def replace(self, games: DataFrame, prize_tiers: DataFrame) -> None:
+        """Put these rows in place of all stored games and tiers, both at once or not at all."""
+        number = self._generation()[0] + 1
+        folder = f"tables-{number}-{uuid.uuid4().hex}"
+        for name, df in zip(REPLACED, (games, prize_tiers)):
+            df.select(schemas.TABLES[name].names).write.parquet(os.path.join(self.root, folder, name))
+        pointer = self.spark.createDataFrame([(number, folder)], "number int, folder string").coalesce(1)
+        pointer.write.mode("append").parquet(os.path.join(self.root, GENERATIONS))
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows as new files of table ``name`` (one Spark job, one commit)."""
         cols = [f.name for f in schemas.TABLES[name].fields] if name in schemas.TABLES else df.columns

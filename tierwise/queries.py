@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tierwise.operators import analytics, constraints, history, prints
 from tierwise.plans import appends
 from tierwise.plans import maintenance
+from tierwise.plans import ledger, refresh
 from tierwise.plans import load as load_plan
 from tierwise.plans.warehouse import Warehouse
 from tierwise.session import new_run_dir, stored
@@ -258,6 +259,21 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
                                 "odds", "amount_printed", "fetch_id", "pos", "tier_count")
 
 
+def load_new_responses(spark: SparkSession, data_dir: str,
+                       since: dt.datetime = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """What a load decides about the responses landed from ``since`` on, after a load of the earlier ones."""
+    t = Tables(spark, data_dir)
+    wh = _warehouse(spark, data_dir, "load-new")
+    earlier = t.detail_responses.filter(F.col("landed_at") < F.lit(since))
+    ledger.load_new_responses(spark, t.catalog_fetches, earlier, wh)
+    return ledger.load_new_responses(spark, t.catalog_fetches, t.detail_responses, wh)
+
+
+def refresh_stored_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, data_dir, "refresh")
+    return refresh.refresh_stored_games(Tables(spark, data_dir).detail_responses, wh, _load_ts())
+
+
 def catalog_entry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return load_plan.plan_load(t.catalog_fetches, t.detail_responses, t.games).outcomes()

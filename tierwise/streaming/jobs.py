@@ -174,7 +174,7 @@ LOADED_SCHEMA = ("game_id bigint, game_name string, game_identifier string, star
 def streamed_loads(warehouse: Warehouse) -> DataFrame:
     """Every game committed by the streamed loads, with the response it came from."""
     spark = warehouse.spark
-    committed = warehouse._read_appended("games")
+    committed = warehouse.appended("games")
     try:
         staged = spark.read.parquet(warehouse.path("_staging/*/games"))
     except AnalysisException:
