@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.llm.exact_dedup import copy_groups
+from tierwise.llm.licenses import find_notices
 from tierwise.llm.line_dedup import drop_repeated_lines
 from tierwise.llm.mixing import mix_sources
 from tierwise.llm.near_dedup import near_groups
@@ -23,6 +24,8 @@ from tierwise.llm.wavelet import read_token_files, write_token_files
 
 #: Documents at or above this score are rejected.
 TOXIC = 0.3
+#: Phrases whose places the licence scan counts.
+COUNTED = ["mit license", "apache license", "general public license"]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -103,3 +106,15 @@ def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the token files of all documents hold for each of them."""
     return read_token_files(write_token_files(_table(spark, data_dir, "documents"), tokenizer_file()))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and where the plainest phrases for them stand."""
+    found = find_notices(_table(spark, data_dir, "documents"))
+    plain = F.filter("spans", lambda s: s["phrase"].isin(COUNTED))
+    starts = F.transform("plain", lambda s: s["begin"].cast("long"))
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    return found.withColumn("plain", plain).select(
+        "doc_id", "n_words", F.size("plain").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels("plain").alias("base_labels"), labels("spans").alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["share"])), F.lit(0.0)).alias("score"))
