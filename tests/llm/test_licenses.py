@@ -42,7 +42,7 @@ def test_changed_notices_still_count(spark):
     for k, notice in enumerate(NOTICES):
         words = notice.split()
         edited = words[:4] + ["really", "now"] + words[4:7] + words[8:]
-        rows += [(2 * k, filler * 5 + " ".join(edited).upper() + filler * 4), (2 * k + 1, filler + " ".join(words[::-1]))]
+        rows += [(2 * k, filler * 5 + " ".join(edited).upper() + " " + filler * 4), (2 * k + 1, filler + " ".join(words[::-1]))]
     found = {r.doc_id: r for r in find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     for k, label in enumerate(NOTICES.values()):
         assert [s.label for s in found[2 * k].spans] == [label] and found[2 * k].spans[0].begin == 35
