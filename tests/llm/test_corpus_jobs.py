@@ -20,7 +20,7 @@ from tierwise.llm.line_dedup import drop_repeated_lines
 from tierwise.llm.mixing import mix_sources
 from tierwise.llm.near_dedup import near_groups
 from tierwise.llm.packing import encode_pieces, place_pieces, plan_sequences
-from tierwise.llm.passage_dedup import _spread, common_fingerprints, remove_repeated_passages
+from tierwise.llm.passage_dedup import _fingerprints, _spread, common_fingerprints, remove_repeated_passages
 from tierwise.llm.sharding import shard_by_bytes
 from tierwise.llm.suffix_array import sort_suffixes
 from tierwise.llm.tokens import TextEncoder
@@ -173,7 +173,7 @@ def test_mix(docs, none, texts):
 @pytest.mark.parametrize("bucket_bytes", [5 << 20, 2000])    # the small one makes many fingerprints common
 def test_repeated_passages(docs, none, texts, bucket_bytes):
     first = {}
-    for r in sorted(remove_repeated_passages(docs, bucket_bytes=bucket_bytes).collect(), key=lambda r: r.doc_id):
+    for r in sorted(remove_repeated_passages(docs, bucket_bytes=bucket_bytes, unit_bytes=9000, common_bytes=bucket_bytes).collect(), key=lambda r: r.doc_id):
         content = (texts[r.doc_id] or "").encode()
         gone = bytearray(len(content))
         for i in range(len(content) - 49):
@@ -187,15 +187,17 @@ def test_a_passage_of_all_documents_is_spread_over_tasks(spark):
     rnd = random.Random(6)
     make = lambda n: "".join(rnd.choices("abcdefghiklmnoprstu ", k=n))
     passage = make(60)
-    rows = [(k, make(60) + passage + make(60), 0, 180) for k in range(2000)]
-    common = common_fingerprints(spark.createDataFrame(rows, "doc_id long, text string, code int, size long"), 50, 15_000)
-    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["doc_id", "text", "code", "size"])
+    rows = [(k, make(60) + passage + make(60), 0, 180, 0) for k in range(2000)]
+    names = ["doc_id", "text", "code", "size", "unit"]
+    common = common_fingerprints(spark.createDataFrame(rows, names), 50, 15_000)
+    unit = pa.Table.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
+    every = _fingerprints(50, 64)(unit)
     largest = []
     for keys in (common[:0], common):
         size = defaultdict(int)
-        for part in _spread(50, 64, keys)([batch]):
-            for bucket, (_, n) in zip(part.column("bucket").to_pylist(), part.column("sizes").to_pylist()):
-                size[bucket] += n
+        part = _spread(50, 64, keys)(unit, every)
+        for bucket, (_, n) in zip(part["bucket"].to_pylist(), part["sizes"].to_pylist()):
+            size[bucket] += n
         largest.append(max(size.values()) / np.median([*size.values()]))
     assert largest[0] > 3 and largest[1] < 1.5
 

@@ -1,9 +1,10 @@
 """Removal of passages that repeat across documents, by suffix arrays of the text they may share.
 
-Every string of ``length`` bytes has a fingerprint: the least hash of the short strings in it. A stretch of
-a text whose strings have the same fingerprint goes, with its bytes, to the task of that fingerprint, so
-equal strings meet there. Stretches that no other document shares a fingerprint with are dropped; the
-suffixes of the others are sorted, and common prefixes of neighbours show which strings are equal.
+Every string of ``length`` bytes has a fingerprint: the least hash of the short strings in it. Documents are
+dealt to small units, and the units first exchange their fingerprints alone. A stretch of a text whose strings
+have one fingerprint that another document has too then goes, with its bytes, to the task of that fingerprint,
+so equal strings meet there. Their suffixes are sorted, and common prefixes of neighbours show which strings
+are equal.
 
 A passage that many documents have makes its fingerprints common, and the strings at its edges differ in
 each document. Strings of common fingerprints are therefore sent one by one, each to the task of its own hash.
@@ -14,13 +15,14 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.llm.common import mixed, text_buffer
+from tierwise.llm.common import mixed, runs_of, text_buffer
 from tierwise.llm.suffix_array import same_as_previous, sort_suffixes
 
 #: Bytes of the short strings that are hashed.
@@ -28,6 +30,8 @@ _SHORT = 16
 #: A bucket needs the lower half of a fingerprint only; the upper half chose the bucket.
 _FIELDS = {"key": np.uint32, "doc": np.int64, "tag": np.uint16, "start": np.int32, "count": np.uint8}
 _PACKED = "bucket int, sizes array<long>, " + ", ".join(f"{c} binary" for c in [*_FIELDS, "bytes"]) + ", gone binary"
+_PACKED_ARROW = pa.schema([("bucket", pa.int32()), ("sizes", pa.list_(pa.int64())),
+                           *[(c, pa.binary()) for c in [*_FIELDS, "bytes", "gone"]]])
 _NO_ID = np.iinfo(np.int64).min
 _GONE = np.dtype([("doc", np.int64), ("tag", np.uint16), ("first", np.int32), ("end", np.int32)])
 
@@ -90,23 +94,113 @@ def common_fingerprints(docs: DataFrame, length: int, limit: int) -> np.ndarray:
     return np.sort(np.array([r.key for r in rows], np.int64).view(np.uint64))
 
 
+def _slices(sizes: np.ndarray, most: int = 4 << 20) -> Iterator[tuple[int, int]]:
+    """Cut rows of these sizes into slices of at most ``most`` bytes, or of one row."""
+    ends = np.cumsum(sizes)
+    at = 0
+    while at < len(ends):
+        n = max(1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, "right")) - at)
+        yield at, n
+        at += n
+
+
+@cache
+def _zstd() -> pa.Codec:
+    return pa.Codec("zstd", 1)
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted 32-bit keys as their differences, byte by byte, which compress better."""
+    steps = np.diff(keys, prepend=keys[:1] * 0).astype(np.uint32)
+    return _zstd().compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), asbytes=True)
+
+
+def _unpacked_keys(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(_zstd().decompress(data, 4 * n, asbytes=True), np.uint8).reshape(4, n)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint32)
+
+
+_KEYS = "bucket int, unit long, n int, keys binary, twice binary"
+_KEYS_ARROW = pa.schema([("bucket", pa.int32()), ("unit", pa.int64()), ("n", pa.int32()), ("keys", pa.binary()),
+                         ("twice", pa.binary())])
+
+
+def _bucket_of(key: np.ndarray, buckets: int) -> np.ndarray:
+    return ((key >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
+def _brief(key: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each fingerprint and its lower half."""
+    return (_bucket_of(key, buckets).astype(np.uint64) << np.uint64(32)) + (key & np.uint64(0xFFFFFFFF))
+
+
+def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Begin and end of each run of equal values."""
+    cuts = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else values[:0]
+    return zip(cuts.tolist(), [*cuts[1:].tolist(), len(values)])
+
+
+def _fingerprints(length: int, buckets: int):
+    """The distinct fingerprints of a unit of documents, by bucket, and which of them two of its documents have."""
+    def run(docs: pa.Table) -> pa.Table:
+        keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for at, n in _slices(docs["size"].to_numpy()):
+            doc, _, _, key = stretches(*text_buffer(docs["text"].slice(at, n)), length)
+            keys.append(_brief(key, buckets))
+            owners.append(doc + at)
+        key, owner = np.concatenate(keys), np.concatenate(owners)
+        order = np.argsort(key, kind="stable")           # owners stay in order within a key
+        key, owner = key[order], owner[order]
+        begin = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else order
+        twice = owner[begin] != owner[np.append(begin[1:], len(key)) - 1] if len(key) else begin > 0
+        key = key[begin]
+        unit = docs["unit"][0].as_py()
+        bucket = key >> np.uint64(32)
+        rows = [(int(bucket[a]), unit, b - a, _packed_keys(key[a:b].astype(np.uint32)), np.packbits(twice[a:b]).tobytes())
+                for a, b in _runs(bucket)]
+        return pa.Table.from_pylist([dict(zip(_KEYS_ARROW.names, r)) for r in rows], _KEYS_ARROW)
+    return run
+
+
+def _shared_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each unit, those of its fingerprints in a bucket that another document has too."""
+    for table in runs_of(batches, "bucket"):
+        rows = table.to_pylist()
+        keys = np.concatenate([_unpacked_keys(r["keys"], r["n"]) for r in rows])
+        shared = np.concatenate([np.unpackbits(np.frombuffer(r["twice"], np.uint8), count=r["n"]) for r in rows]) > 0
+        order = np.argsort(keys)
+        same = keys[order[1:]] == keys[order[:-1]]
+        shared[order[1:][same]] = shared[order[:-1][same]] = True
+        ends = np.cumsum([r["n"] for r in rows])
+        out = []
+        for r, end in zip(rows, ends.tolist()):
+            some = keys[end - r["n"]:end][shared[end - r["n"]:end]]
+            if len(some):
+                out.append({"bucket": r["bucket"], "unit": r["unit"], "n": len(some), "keys": _packed_keys(some)})
+        if out:
+            yield pa.RecordBatch.from_pylist(out, _KEYS_ARROW)
+
+
 def _spread(length: int, buckets: int, common: np.ndarray):
-    """Pack the stretches of each slice of documents by bucket; copies within the slice are settled here.
+    """Pack the shared stretches of a unit of documents by bucket; copies within a slice are settled here.
 
     Stretches of ``common`` fingerprints are cut into single strings, which have their hash for a fingerprint.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", 1)
-        for whole in batches:
-            sizes = np.cumsum(whole.column(3).to_numpy())
-            at = 0
-            while at < whole.num_rows:
-                done = sizes[at - 1] if at else 0
-                n = max(1, int(np.searchsorted(sizes, done + (4 << 20), "right")) - at)
+    def run(whole: pa.Table, shared: pa.Table) -> pa.Table:
+        known = [(np.uint64(r["bucket"]) << np.uint64(32)) + _unpacked_keys(r["keys"], r["n"]) for r in shared.to_pylist()]
+        known = np.sort(np.concatenate(known)) if known else np.zeros(0, np.uint64)
+        return pa.Table.from_batches(pack(whole, known), _PACKED_ARROW)
+
+    def pack(whole: pa.Table, known: np.ndarray) -> Iterator[pa.RecordBatch]:
+        codec = _zstd()
+        if len(known):
+            for at, n in _slices(whole["size"].to_numpy()):
                 batch = whole.slice(at, n)
-                at += n
                 raw, offsets = text_buffer(batch.column(1))
                 doc, begin, count, key = stretches(raw, offsets, length)
+                brief = _brief(key, buckets)
+                keep = known[np.minimum(np.searchsorted(known, brief), len(known) - 1)] == brief
+                doc, begin, count, key = (v[keep] for v in (doc, begin, count, key))
                 count_max = 255                          # longer stretches of one fingerprint are cut
                 if (count > count_max).any():
                     parts = -(-count // count_max)
@@ -143,26 +237,22 @@ def _spread(length: int, buckets: int, common: np.ndarray):
                 gone["doc"], gone["tag"], gone["first"] = ids[drop[new]], tags[drop[new]], starts[drop[new]]
                 gone["end"] = ends[np.append(new[1:], True)] if len(drop) else 0
                 keep = np.flatnonzero(~later)
-                bucket = (key[keep] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+                bucket = _bucket_of(key[keep], buckets)
                 keep = keep[np.argsort(bucket, kind="stable")]
-                bucket = np.sort(bucket).astype(np.int64)
-                cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]
+                bucket = np.sort(bucket)
                 fields = [v[keep].astype(t) for v, t in zip((key, ids, tags, starts, count), _FIELDS.values())]
                 rows = []
-                for a, b in zip(cuts, cuts[1:]):
-                    if b > a:
-                        some = keep[a:b]
-                        text = raw[_ranges(begin[some], count[some] + length - 1)]
-                        columns = [f[a:b].tobytes() for f in fields] + [text.tobytes()]
-                        rows.append([int(bucket[a]), [b - a, len(text)],
-                                     *(codec.compress(c, asbytes=True) for c in columns), None])
+                for a, b in _runs(bucket):
+                    some = keep[a:b]
+                    text = raw[_ranges(begin[some], count[some] + length - 1)]
+                    columns = [f[a:b].tobytes() for f in fields] + [text.tobytes()]
+                    rows.append([int(bucket[a]), [b - a, len(text)],
+                                 *(codec.compress(c, asbytes=True) for c in columns), None])
                 if len(gone):
-                    rows.append([at % buckets, [0, 0], *[b""] * (len(_FIELDS) + 1), gone.tobytes()])
+                    rows.append([whole["unit"][0].as_py() % buckets, [0, 0], *[b""] * (len(_FIELDS) + 1), gone.tobytes()])
                 if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.list_(pa.int64()),
-                                                                     *[pa.binary()] * (len(_FIELDS) + 2)])],
-                        names=["bucket", "sizes", *_FIELDS, "bytes", "gone"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _PACKED_ARROW.types)],
+                                                     schema=_PACKED_ARROW)
     return run
 
 
@@ -259,27 +349,29 @@ def _find(length: int, chunk_bytes: int = 2 << 20):
     return run
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out = []
-        for doc_id, text, spans in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
-                                       batch.column(2).to_pylist()):
-            content = text.encode()
-            merged: list[list[int]] = []
-            for span in sorted((s["first"], s["end"]) for s in spans or ()):
-                if merged and span[0] <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], span[1])
-                else:
-                    merged.append([*span])
-            edges = [0, *(e for s in merged for e in s), len(content)]
-            out.append((doc_id, len(content), merged, b"".join(content[a:b] for a, b in zip(edges[::2], edges[1::2]))))
-        if out:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int64())),
-                                                            pa.binary()))], names=["doc_id", "n_bytes", "spans", "kept"])
-
-
-def remove_repeated_passages(docs: DataFrame, length: int = 50, bucket_bytes: int = 5 << 20) -> DataFrame:
+def _remove(docs: pa.Table, found: pa.Table) -> pa.Table:
+    """The documents of a unit without the spans found in them."""
+    spans: dict[tuple, list[tuple[int, int]]] = {}
+    for doc_id, tag, first, end in zip(*(found[c].to_pylist() for c in ("id", "tag", "first", "end"))):
+        spans.setdefault((doc_id, tag), []).append((first, end))
+    out = []
+    for doc_id, text, code in zip(*(docs[c].to_pylist() for c in ("doc_id", "text", "code"))):
+        content = text.encode()
+        merged: list[list[int]] = []
+        for span in sorted(spans.get((doc_id, code), ())):
+            if merged and span[0] <= merged[-1][1]:
+                merged[-1][1] = max(merged[-1][1], span[1])
+            else:
+                merged.append([*span])
+        edges = [0, *(e for s in merged for e in s), len(content)]
+        out.append((doc_id, len(content), merged, b"".join(content[a:b] for a, b in zip(edges[::2], edges[1::2]))))
+    types = (pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int64())), pa.binary())
+    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 4, types)],
+                                names=["doc_id", "n_bytes", "spans", "kept"])
+
+
+def remove_repeated_passages(docs: DataFrame, length: int = 50, bucket_bytes: int = 16 << 20,
+                             unit_bytes: int = 4 << 20, common_bytes: int = 5 << 20) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also begins in a smaller ``doc_id``.
 
     Texts are UTF-8 bytes, a null one is empty, and strings never cross documents. They are judged on the
@@ -291,12 +383,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, bucket_bytes: in
     text = F.coalesce("text", F.lit(""))
     docs = docs.select("doc_id", text.alias("text"), (F.xxhash64(text).bitwiseAND(0xFFFF)).cast("int").alias("code"),
                        F.octet_length(text).cast("long").alias("size"))
-    buckets = math.ceil((docs.agg(F.sum("size")).first()[0] or 1) / bucket_bytes)
-    common = common_fingerprints(docs, length, bucket_bytes)
-    packed = docs.mapInArrow(_spread(length, buckets, common), _PACKED)
-    spans = (packed.repartitionById(buckets, F.col("bucket"))
-             .mapInArrow(_find(length), "id long, tag int, first int, end int")
-             .groupBy("id", "tag").agg(F.collect_list(F.struct("first", "end")).alias("spans")))
-    found = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("code") == F.col("tag")), "left")
-    return found.select("doc_id", "text", "spans").mapInArrow(
+    total = docs.agg(F.sum("size")).first()[0] or 1
+    buckets, units = math.ceil(total / bucket_bytes), math.ceil(total / unit_bytes)
+    common = common_fingerprints(docs, length, common_bytes)
+    # Three steps read the documents by unit; Spark shuffles their texts once for all of them.
+    unit_of = lambda doc_id, code: F.pmod(F.xxhash64(F.col(doc_id).cast("long"), code), F.lit(units)).alias("unit")
+    by_unit = docs.select("*", unit_of("doc_id", "code")).groupBy("unit")
+    by_bucket = lambda df: df.repartitionById(buckets, F.col("bucket"))
+    shared = by_bucket(by_unit.applyInArrow(_fingerprints(length, buckets), _KEYS)) \
+        .sortWithinPartitions("bucket").mapInArrow(_shared_fingerprints, _KEYS)
+    packed = by_unit.cogroup(shared.groupBy("unit")).applyInArrow(_spread(length, buckets, common), _PACKED)
+    spans = by_bucket(packed).mapInArrow(_find(length), "id long, tag int, first int, end int")
+    return by_unit.cogroup(spans.select("*", unit_of("id", "tag")).groupBy("unit")).applyInArrow(
         _remove, "doc_id long, n_bytes long, spans array<array<long>>, kept binary")
