@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_near_copies
+import corpus_pipeline
 from tierwise.llm.exact_dedup import copy_groups, distinct_texts
 from tierwise.llm.line_dedup import drop_repeated_lines
 from tierwise.llm.mixing import mix_sources
@@ -98,10 +98,9 @@ def test_plan_needs_no_more_sequences_than_best_fit_item_by_item():
 def test_encoder_equals_the_tokenizer():
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(TOKENIZER)
-    plain.encode_special_tokens = True
     encode = TextEncoder(TOKENIZER).ids
     for text in ["a  b", "\n\nx", " x ", "a\tb c", "a \nb", "don't, it's 12,5!?", "é\n\n ü", "a,b. c..", "x y z",
-                 "<|endoftext|> z", "日本 語。", "a b*** c_d_ e-' f\"", "x'# y#'s\nÉté ß&&&\nz"]:
+                 "<|endoftext|> z", "a <|endoftext|> b", "a<|endoftext|>\n", "日本 語。", "a b*** c_d_ e-' f\"", "x'# y#'s\nÉté ß&&&\nz"]:
         assert encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
@@ -117,6 +116,21 @@ def test_shards(docs, none, texts):
     assert shard_by_bytes(none).count() == 0
 
 
+def test_shards_are_even_and_keep_copies_together(spark):
+    rnd = random.Random(9)
+    texts = ["x" * rnd.randint(300, 500) + str(k) for k in range(3000)]
+    texts += [t for t in texts[:40] for _ in range(rnd.randint(1, 20))] + ["much copied " * 30] * 700
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shards, size = defaultdict(set), defaultdict(int)
+    for r in shard_by_bytes(docs, 8).collect():
+        shards[r.text].add(r.shard)
+        size[r.shard] += r.size
+    # The text with 700 copies fills more than a shard; all others are whole.
+    assert {t for t, s in shards.items() if len(s) > 1} == {texts[-1]}
+    mean = sum(size.values()) / 8
+    assert len(size) == 8 and all(abs(s - mean) < 0.03 * mean for s in size.values())
+
+
 def test_exact_copies(docs, none, texts):
     groups = defaultdict(list)
     for k, text in texts.items():
@@ -150,10 +164,10 @@ def test_one_of_each_near_group_stays_whatever_its_id(spark, none):
     near, other, third = " ".join(words), " ".join(words[::-1]), " ".join(words[::3])
     rows = [(None, other), (None, third), (None, None), (None, ""), (7, near), (7, near + " end"), (3, near + " stop"),
             (None, near + " last"), (8, other + " end")]
-    left = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
     assert sorted(map(str, map(tuple, left.collect()))) \
         == sorted(map(str, [(8, other + " end"), (None, third), (None, None), (None, ""), (3, near + " stop")]))
-    assert drop_near_copies(spark, none, "").count() == 0
+    assert corpus_pipeline.drop_near_copies(spark, none, "").count() == 0
 
 
 def test_mix(docs, none, texts):
@@ -284,3 +298,18 @@ def test_toxicity_on_held_out_documents(spark, sf001, none):
     assert sum((r.score >= 0.3) == (r.toxic == 1) for r in rows) >= 0.97 * len(rows)
     assert model.score('a "moron" he said') < model.score("you moron")
     assert score_toxicity(none, fit_toxicity(none, labels)).count() == 0
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, sf0001, tmp_path):
+    labels = spark.read.parquet(f"{sf0001}/labels.parquet")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    clashing = ["source_no", "size", "score", "group_size", "copy", "copies", "others", "row"]
+    docs = docs.withColumns({c: F.concat(F.lit(f"{c} "), "doc_id") for c in clashing})
+    stages = dict(corpus_pipeline.STAGES)
+    for name in list(stages)[:-1]:
+        kept = stages[name](spark, docs, str(tmp_path)).persist()
+        assert kept.columns == docs.columns and 0 < kept.count()
+        assert kept.where(" or ".join(f"not {c} <=> concat('{c} ', doc_id)" for c in clashing)).isEmpty()
+        docs = kept
+    assert stages["packing"](spark, docs, str(tmp_path)).agg(F.sum("length")).first()[0] > docs.count()

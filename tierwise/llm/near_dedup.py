@@ -220,3 +220,19 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     return (features.join(named, ["set_a", "set_b"], "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))))
+
+
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """One row of each group of near-duplicates: the one with the smallest ``doc_id``, a null one last.
+
+    Rows are told apart by a key of their own, as a ``doc_id`` may be null or occur twice. They keep all
+    of their columns, whatever their names.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")),
+                  "near-dedup-rows")
+    groups = near_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    ids = rows.select("row", "doc.doc_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+            .groupBy("component_id").agg(F.min(order)["row"].alias("row")).select("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")

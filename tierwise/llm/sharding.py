@@ -2,8 +2,8 @@
 
 Documents are ordered by a key made of a hash of their text and, below it, a hash of their id, so that
 equal texts lie side by side. Each round counts the exact bytes below candidate keys in the intervals
-that still hold a splitter, and narrows these, until every shard's size is within the tolerance or the
-key has no finer digits.
+that still hold a splitter, and narrows these, until every shard's size is within the tolerance or only one
+text's copies are left, which are split if they would fill over half a shard.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tierwise.session import stored
 
 
-#: Bits of the key counted in each round; the first 40 belong to the text.
+#: Bits of the key counted in each round; the first 40 belong to the text, the others to the id.
 _DIGITS = (12, 10, 10, 8, 11, 11)
+_ID_BITS = 22
 
 
 def _splitters(keys: DataFrame, total: int, shards: int, tolerance: float) -> list[int]:
@@ -43,7 +44,8 @@ def _splitters(keys: DataFrame, total: int, shards: int, tolerance: float) -> li
             else:
                 size = 0
             low, high = target - at, at + size - target
-            if min(low, high) <= near or shift == 0:
+            whole_group = shift == _ID_BITS and size <= total / shards / 2
+            if min(low, high) <= near or whole_group or shift == 0:
                 found[j] = (part if low <= high else part + 1) << shift
                 del inside[j]
             else:
@@ -56,8 +58,8 @@ def shard_by_bytes(docs: DataFrame, shards: int = 40, tolerance: float = 0.005,
     """Deal documents into shards of nearly equal size; adds ``size``, ``shard`` and ``slot``.
 
     ``size`` is the text's UTF-8 bytes (none for a null) plus ``row_bytes``. ``slot`` numbers the rows of
-    a shard from 0 without gaps. Equal texts stay together unless their group is what makes a shard
-    miss its size. Ids may be null or repeat. Input columns named like an added one are replaced; an
+    a shard from 0 without gaps. Equal texts stay together unless they make up over half a
+    shard. Ids may be null or repeat. Input columns named like an added one are replaced; an
     empty table gives an empty one. Shards larger than ``lane_bytes`` are sorted in several lanes.
     """
     key = (F.shiftleft(F.shiftrightunsigned(F.xxhash64("text"), 24), 22)

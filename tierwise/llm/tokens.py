@@ -67,12 +67,14 @@ class _Words(dict):
 
 
 class TextEncoder:
-    """Encodes texts with a byte-level BPE file; strings of special tokens in a text are ordinary text."""
+    """Encodes texts with a byte-level BPE file, as its library does for the whole text."""
 
     def __init__(self, tokenizer_file: str, remembered: int = 900_000) -> None:
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
+        self._whole = tokenizer
+        #: Their strings are found before a text is cut into words, so such texts are never cut here.
+        self._special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self._words = _Words(tokenizer)
         self._remembered = remembered
 
@@ -80,6 +82,8 @@ class TextEncoder:
         """Little-endian unsigned 32-bit ids of ``text``; none for a null."""
         if not text:
             return np.zeros(0, "<u4")
+        if any(token in text for token in self._special):
+            return np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4")
         words = self._words
         if len(words) + len(words.alone) > self._remembered:
             words.clear()

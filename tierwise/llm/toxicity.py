@@ -31,15 +31,21 @@ REPORTS = frozenset("said says say called calling calls wrote writes quoted quot
                     "insult slur word phrase".split())
 QUOTES = frozenset("\"'`“”„‘’‚«»‹›")
 
+#: Weights of :meth:`ToxicityModel.features` before any label is seen.
+EXPECTED = [-3.0, 3.0, 0.3, 1.0, 1.0, 1.0]
+
 _TRIM = ".,;:!?()[]{}<>*_-~|/\\" + "".join(QUOTES)
 _LETTERS = re.compile(r"[^\W\d_]+")
 _STEMS = range(3, 9)
 
 
 class Trie:
-    """The lexicon: exact terms match the beginning of a word, ``fuzzy`` ones whole words with one mistake."""
+    """The lexicon: exact terms match the beginning of a word, those marked True also whole words with one mistake.
+
+    Terms marked None are harmless now and then, and count only in texts that have them often.
+    """
 
-    def __init__(self, terms: dict[str, bool]) -> None:
+    def __init__(self, terms: dict[str, bool | None]) -> None:
         self.root: dict = {}
         # One mistake in five letters or more leaves the first two or the last three as they are.
         self.heads = {term[:2] for term in terms}
@@ -51,7 +57,7 @@ class Trie:
             node[""] = fuzzy and len(term) >= 5
 
     def match(self, word: str) -> int:
-        """2 if ``word`` begins with a term, 1 if it is a fuzzy term but for one mistake, else 0.
+        """2 if ``word`` begins with a term (3: with a harmless one), 1 if it is a term but for one mistake, else 0.
 
         ``exact`` and ``off`` are the automaton's states: bit k is set when the letters of the trie's
         path so far spell the first k letters of the word with no mistake, or with one.
@@ -69,7 +75,7 @@ class Trie:
             for letter, child in node.items():
                 if letter == "":
                     if exact:
-                        return 2
+                        return 3 if child is None else 2
                     if child and off & end:
                         best = 1
                     continue
@@ -81,11 +87,16 @@ class Trie:
         return best
 
 
+def often(words: int) -> float:
+    """How many hits set the tone of a text of so many words."""
+    return max(2, words / 200)
+
+
 @dataclass
 class ToxicityModel:
     """A lexicon and the weights of what :meth:`features` counts."""
 
-    terms: dict[str, bool]
+    terms: dict[str, bool | None]
     weights: list[float]
     window: int = 6
     remembered: int = 500_000
@@ -93,7 +104,7 @@ class ToxicityModel:
     _trie: Trie | None = field(default=None, repr=False)
 
     def features(self, text: str | None) -> list[float]:
-        """1, then logarithms of the numbers of direct, quoted and misspelled hits, and hits for each word."""
+        """1, logarithms of the numbers of direct, quoted and misspelled hits, direct and misspelled ones for each word."""
         words = (text or "").lower().split()
         if self._trie is None:
             self._trie = Trie(self.terms)
@@ -105,7 +116,7 @@ class ToxicityModel:
             for word in {w for w, k in zip(words, kinds) if k is None}:
                 seen[word] = self._trie.match(word.strip(_TRIM))
             kinds = list(map(seen.get, words))
-        direct = quoted = misspelled = 0
+        direct = quoted = misspelled = harmless = 0
         if any(kinds):
             for at, kind in enumerate(kinds):
                 if kind:
@@ -116,50 +127,62 @@ class ToxicityModel:
                         quoted += 1
                     elif kind == 2:
                         direct += 1
+                    elif kind == 3:
+                        harmless += 1
                     else:
                         misspelled += 1
+        if harmless >= often(len(words)):
+            direct += harmless
         return [1.0, math.log1p(direct), math.log1p(quoted), math.log1p(misspelled),
-                10 * (direct + misspelled) / (len(words) + 10)]
+                10 * direct / (len(words) + 10), 10 * misspelled / (len(words) + 10)]
 
     def score(self, text: str | None) -> float:
         """From 0 to 1; higher means more likely toxic."""
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, sum(a * b for a, b in zip(self.weights, self.features(text)))))))
 
 
-def choose_terms(counts: list[tuple[str, int, int, int]], toxic: int, clean: int, most: int = 100) -> dict[str, bool]:
-    """Terms that labels single out, from (term, toxic documents, clean ones, toxic ones with it as a word).
+def _singled_out(toxic: int, clean: int) -> F.Column:
+    """Whether chance would hardly give a term its ``a`` toxic documents next to its ``b`` clean ones."""
+    share = (toxic + 1) / (toxic + clean + 2)
+    # More documents bring more rare terms, of which some are toxic by chance; few of them come back in one text.
+    least = 2 + math.log(toxic + clean + 2) / F.when(F.col("dense"), 2).otherwise(1)
+    return (F.col("a") * -math.log(share) - F.col("b") * 4 > least) & (F.col("a") > 4 * F.col("b"))
+
+
+def choose_terms(counts: list[tuple[str, int, int, int, bool]]) -> dict[str, bool | None]:
+    """The lexicon from terms that labels single out.
 
-    A term counts if chance would hardly give it so many toxic documents. Of terms that begin with one
-    another, the one with the best counts stays. The value says whether it is mostly a whole word.
+    Each has its numbers of toxic documents, clean ones, and toxic ones with it as a word, and whether only
+    texts with many of it were counted. Of terms that begin with one another, the one with the best counts
+    stays. The values are those that :class:`Trie` takes.
     """
-    share = (toxic + 1) / (toxic + clean + 2)
-    # More documents bring more rare terms, of which some are toxic by chance.
-    least = 2 + math.log(toxic + clean + 2)
-    good = [(a - 4 * b, a, len(t), t, w) for t, a, b, w in counts
-            if a * -math.log(share) - b * 4 > least and a > 4 * b]
-    out: dict[str, bool] = {}
+    good = [(a - 4 * b, a, len(t), t, w, dense) for t, a, b, w, dense in counts]
+    out: dict[str, bool | None] = {}
     begins: set[str] = set()
-    for _, a, _, term, whole in sorted(good, reverse=True):
-        if len(out) == most:
-            break
+    for _, a, _, term, whole, dense in sorted(good, reverse=True):
         if term not in begins and not any(term[:k] in out for k in range(1, len(term) + 1)):
-            out[term] = whole > 0.7 * a
+            out[term] = None if dense else whole > 0.7 * a
             begins.update(term[:k] for k in range(1, len(term)))
     return out
 
 
-def fit_weights(x: np.ndarray, y: np.ndarray, ridge: float = 0.3) -> list[float]:
-    """Logistic regression by Newton's method with halved steps; a ridge holds all weights but the constant."""
+def fit_weights(x: np.ndarray, y: np.ndarray, expected: list[float] | None = None, ridge: float = 0.3) -> list[float]:
+    """Logistic regression by Newton's method with halved steps.
+
+    A ridge holds all weights but the constant near those ``expected`` (else 0), so that what the labels
+    hardly show keeps its weight.
+    """
     hold = np.array([1e-3, *[ridge] * (x.shape[1] - 1)])
+    start = np.array(expected or [0.0] * x.shape[1])
 
     def loss(w: np.ndarray) -> float:
         z = x @ w
-        return (np.logaddexp(0, z) - y * z).sum() + (hold * w * w).sum() / 2
+        return (np.logaddexp(0, z) - y * z).sum() + (hold * (w - start) ** 2).sum() / 2
 
     w = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -500, 500)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(hold), x.T @ (y - p) - hold * w)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(hold), x.T @ (y - p) - hold * (w - start))
         while loss(w + step) > loss(w) and np.abs(step).max() > 1e-9:
             step /= 2
         w = w + step
@@ -169,20 +192,26 @@ def fit_weights(x: np.ndarray, y: np.ndarray, ridge: float = 0.3) -> list[float]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    toxic, clean, whole = Counter(), Counter(), Counter()
+    """Documents with each term, and those where it comes back often enough to set the tone."""
     for batch in batches:
+        counts: dict[tuple[str, bool], list[int]] = {}
         for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            words = set(_LETTERS.findall((text or "").lower()))
-            stems = {w[:k] for w in words for k in _STEMS if len(w) >= k} | words
-            (toxic if label else clean).update(stems)
-            if label:
-                whole.update(words)
-    terms = [*toxic]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([*terms, *(t for t in clean if t not in toxic)]),
-         *(pa.array([*(c[t] for t in terms), *(d[t] for t in clean if t not in toxic)], pa.int64())
-           for c, d in ((toxic, Counter()), (clean, clean), (whole, Counter())))],
-        names=["term", "toxic", "clean", "whole"])
+            words = Counter(_LETTERS.findall((text or "").lower()))
+            stems: Counter[str] = Counter()
+            for word, n in words.items():
+                for k in {*_STEMS, len(word)}:
+                    if len(word) >= k:
+                        stems[word[:k]] += n
+            enough = often(sum(words.values()))
+            for term, n in stems.items():
+                for dense in (False, True)[:1 + (n >= enough)]:
+                    row = counts.setdefault((term, dense), [0, 0, 0])
+                    row[0 if label else 1] += 1
+                    row[2] += bool(label) and term in words
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([t for t, _ in counts]), pa.array([d for _, d in counts]),
+             *(pa.array([c[k] for c in counts.values()], pa.int64()) for k in range(3))],
+            names=["term", "dense", "toxic", "clean", "whole"])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> ToxicityModel:
@@ -198,12 +227,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> Tox
     toxic, clean = numbers.get(1, 0), numbers.get(0, 0)
     general = dict.fromkeys(INSULTS, True)
     if not toxic or not clean:
-        return ToxicityModel(general, [-3.0, 3.0, 0.3, 1.0, 1.0])
-    counts = (known.mapInArrow(_count_terms, "term string, toxic long, clean long, whole long").groupBy("term")
-              .agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b"), F.sum("whole").alias("w"))
-              .where(F.col("a") > 4 * F.col("b")).orderBy(F.desc(F.col("a") - 4 * F.col("b")), "term").limit(20_000))
-    terms = general | choose_terms([tuple(r) for r in counts.collect()], toxic, clean)
-    draft = ToxicityModel(terms, [0.0] * 5)
+        return ToxicityModel(general, EXPECTED)
+    counts = (known.mapInArrow(_count_terms, "term string, dense boolean, toxic long, clean long, whole long")
+              .groupBy("term", "dense").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b"), F.sum("whole").alias("w"))
+              .where(_singled_out(toxic, clean)).groupBy("term").agg(F.max_by(F.struct("a", "b", "w", "dense"), F.struct(F.col("a") - 4 * F.col("b"), ~F.col("dense"))).alias("c"))
+              .select("term", "c.*"))
+    terms = general | choose_terms([tuple(r) for r in counts.collect()])        # the sample bounds them
+    draft = ToxicityModel(terms, EXPECTED)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,10 +242,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> Tox
 
     rows = sorted(known.mapInArrow(count, "x array<double>, toxic int").collect())   # at most ``sample`` rows
     x, y = np.array([r["x"] for r in rows]), np.array([r["toxic"] for r in rows], float)
-    weights = fit_weights(x, y)
+    weights = fit_weights(x, y, EXPECTED)
     while min(weights[1:]) < 0:                          # a hit never makes a text look cleaner
         x[:, 1:] *= np.array(weights[1:]) > 0
-        weights = [w if x[:, k].any() else 0.0 for k, w in enumerate(fit_weights(x, y))]
+        weights = [w if x[:, k].any() else 0.0 for k, w in enumerate(fit_weights(x, y, EXPECTED))]
     return ToxicityModel(terms, weights)
 
 
