@@ -12,42 +12,43 @@ from pyspark.sql import functions as F
 from tierwise.llm import queries
 from tierwise.llm.exact_dedup import distinct_texts
 from tierwise.llm.mixing import mix_sources
-from tierwise.llm.near_dedup import near_groups
+from tierwise.llm.near_dedup import without_near_copies
 from tierwise.llm.packing import encode_pieces, place_pieces
 from tierwise.llm.toxicity import score_toxicity
 from tierwise.session import stored
 
 
+def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns that a stage needs, and all others in one, so that no name of theirs meets one of the stage's."""
+    return docs.select(*needed, F.struct("doc_id", *(c for c in docs.columns if c not in needed and c != "doc_id")).alias("others"))
+
+
+def _unwrapped(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents' own columns in their order."""
+    others = docs.schema["others"].dataType.names
+    return docs.select([F.col("others")[c].alias(c) if c in others else F.col(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
-    scored = score_toxicity(docs, queries.toxicity_model(spark, docs, sf_dir))
-    return scored.where(F.col("score") < queries.TOXIC).select(docs.columns)
+    scored = score_toxicity(_wrapped(docs, "text"), queries.toxicity_model(spark, docs, sf_dir))
+    return _unwrapped(scored.where(F.col("score") < queries.TOXIC), docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return distinct_texts(docs).select(docs.columns)
+    return _unwrapped(distinct_texts(_wrapped(docs, "doc_id", "text")), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest ``doc_id``, a null one last.
-
-    Rows are told apart by a key of their own, as a ``doc_id`` may be null or occur twice.
-    """
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")),
-                  "near-dedup-rows")
-    groups = near_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"))
-    ids = rows.select("row", "doc.doc_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
-            .groupBy("component_id").agg(F.min(order)["row"].alias("row")).select("row"))
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    """One document of each group of near-duplicates."""
+    return without_near_copies(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """As many copies of each document as the mix of sources takes."""
-    copies = mix_sources(docs).where("copies > 0")
-    return copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    copies = mix_sources(_wrapped(docs, "doc_id", "text", "source")).where("copies > 0")
+    return _unwrapped(copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
