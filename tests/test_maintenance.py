@@ -1,6 +1,7 @@
 """Deletes, id changes and tier-count merges, checked against a plain sequential replay."""
 
 import datetime as dt
+import random
 
 from tierwise import schemas
 from tierwise.plans import maintenance as M
@@ -82,6 +83,19 @@ def test_apply_requests_matches_a_sequential_replay(spark):
     assert sorted((r.prize_tier_id, r.game_id) for r in applied.tiers.collect()) == exp_tiers
 
 
+def test_settled_requests_equal_a_replay(spark):
+    rnd = random.Random(8)
+    # Random requests on few ids, then a chain of changes of a stored game and one of a game that isn't there.
+    spec = [(k, rnd.randint(0, 30), rnd.choice(["rekey", "rekey", "rekey", "delete", "other"]), rnd.randint(1, 40),
+             rnd.choice([None, *range(1, 41)])) for k in range(150)]
+    spec += [(1000 + k, 40 + k, "rekey", start + k, start + k + 1) for start in (100, 300) for k in range(60)]
+    spec = [(k, *rest) for k, (_, *rest) in enumerate(spec)]
+    ids = [*range(1, 20), 100]
+    settled = M.settle_requests(_requests(spark, spec), _games(spark, ids))
+    fates, _ = _replay(ids, spec, actions=("delete", "rekey", "other"))
+    assert {r.request_id: (r.applied, r.reason) for r in settled.collect()} == fates
+
+
 def test_cascade_rekey_ignores_deletes(spark):
     games, tiers = _games(spark, GAME_IDS), _tiers(spark, TIER_SPEC)
     applied = M.cascade_rekey(games, tiers, _requests(spark, REQUESTS))

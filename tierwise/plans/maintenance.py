@@ -18,16 +18,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.operators import analytics
 from tierwise.operators import constraints as C
-from tierwise.operators import graph
 from tierwise.operators.history import last_value_before
 from tierwise.plans.warehouse import Warehouse
-from tierwise.session import ensure_checkpoint_dir
+from tierwise.session import ensure_checkpoint_dir, stored
 
 DELETE = "delete"
 REKEY = "rekey"
@@ -234,72 +232,79 @@ def resolve_rekey_chains(requests: DataFrame) -> DataFrame:
 
 # --- the ordered request log -------------------------------------------------------
 
-def components(requests: DataFrame) -> DataFrame:
-    """Label every id named by a request with the smallest id that rekey requests link it to."""
-    links = requests.filter(F.col("new_game_id").isNotNull()) \
-        .select(F.col("game_id").alias("a"), F.col("new_game_id").alias("b"))
-    ids = requests.select(F.col("game_id").alias("id")).unionByName(links.select(F.col("b").alias("id"))).distinct()
-    return ids.join(graph.components(links), F.col("id") == F.col("node"), "left") \
-        .select("id", F.coalesce("root", "id").alias("label"))
-
-
-RESULT_SCHEMA = "request_id long, applied boolean, reason string, kind string, orig_id long, final_id long"
-
-
-def _replay_fn():
-    """The per-component replay, built here so Spark ships it to the workers by value."""
-    deleted_kind, rekey_kind = DELETE, REKEY
-    unknown_game, missing_new_id, id_taken, unknown_action = UNKNOWN_GAME, MISSING_NEW_ID, ID_TAKEN, UNKNOWN_ACTION
-
-    def _simulate(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Apply one component's requests in order (rows of requests plus existing ids)."""
-        exists = pdf[pdf["_kind"] == "exists"]
-        current = {int(i): int(i) for i in exists["game_id"]}           # current id -> original id
-        reqs = pdf[pdf["_kind"] == "request"].sort_values(["requested_at", "request_id"])
-        out = []
-        deleted = []
-        # Tiers follow the id they have at the time, also those that had no game before.
-        lying: dict[int, list[int]] = {}                                # current id -> tiers' original ids
-        dropped: list[int] = []
-        for r in reqs.itertuples(index=False):
-            g = int(r.game_id)
-            if r.action == deleted_kind:
-                if g in current:
-                    deleted.append(current.pop(g))
-                    dropped += lying.get(g, [g])
-                    lying[g] = []
-                    out.append((int(r.request_id), True, None))
-                else:
-                    out.append((int(r.request_id), False, unknown_game))
-            elif r.action == rekey_kind:
-                if pd.isna(r.new_game_id):
-                    out.append((int(r.request_id), False, missing_new_id))
-                elif g not in current:
-                    out.append((int(r.request_id), False, unknown_game))
-                elif int(r.new_game_id) in current and int(r.new_game_id) != g:
-                    out.append((int(r.request_id), False, id_taken))
-                else:
-                    new = int(r.new_game_id)
-                    current[new] = current.pop(g)
-                    if new != g:
-                        lying[new] = lying.get(new, [new]) + lying.get(g, [g])
-                        lying[g] = []
-                    out.append((int(r.request_id), True, None))
-            else:
-                out.append((int(r.request_id), False, unknown_action))
-        rows = [{"request_id": rid, "applied": ok, "reason": why, "kind": "request",
-                 "orig_id": None, "final_id": None} for rid, ok, why in out]
-        rows += [{"request_id": None, "applied": None, "reason": None, "kind": "moved",
-                  "orig_id": orig, "final_id": cur} for cur, orig in current.items() if cur != orig]
-        rows += [{"request_id": None, "applied": None, "reason": None, "kind": "deleted",
-                  "orig_id": orig, "final_id": None} for orig in deleted]
-        rows += [{"request_id": None, "applied": None, "reason": None, "kind": "tiers",
-                  "orig_id": orig, "final_id": cur} for cur, origs in lying.items() for orig in origs if cur != orig]
-        rows += [{"request_id": None, "applied": None, "reason": None, "kind": "tiers",
-                  "orig_id": orig, "final_id": None} for orig in dropped]
-        return pd.DataFrame(rows, columns=["request_id", "applied", "reason", "kind", "orig_id", "final_id"], dtype=object)
-
-    return _simulate
+def _events(requests: DataFrame) -> DataFrame:
+    """What applied requests do to ids: whether a game has the ``id`` from then on (``present``)."""
+    stays = F.coalesce(F.col("game_id") == F.col("new_game_id"), F.lit(False)) & (F.col("action") == REKEY)
+    left = requests.select("t", "request_id", F.col("game_id").alias("id"), stays.alias("present"))
+    came = requests.filter((F.col("action") == REKEY) & ~stays) \
+        .select("t", "request_id", F.col("new_game_id").alias("id"), F.lit(True).alias("present"))
+    return left.unionByName(came)
+
+
+def _first_guess(requests: DataFrame, known: DataFrame) -> DataFrame:
+    """Guess that a request applies if its game can be followed back, id change by id change, to a stored one."""
+    possible = requests.filter((F.col("action") == DELETE) | F.col("new_game_id").isNotNull())
+    rekeys = possible.filter(F.col("action") == REKEY)
+    arrivals = rekeys.select(F.col("new_game_id").alias("id"), "t", "request_id", F.lit(1).alias("k"),
+                             F.col("request_id").alias("came_by"))
+    asked = possible.select(F.col("game_id").alias("id"), "t", "request_id", F.lit(0).alias("k"),
+                            F.lit(None).cast("long").alias("came_by"))
+    before = last_value_before(arrivals.unionByName(asked), ["id"], ["t", "request_id", "k"], "came_by", "next_id").filter("k = 0")
+    nodes = before.join(known, "id", "left").select(
+        "request_id", F.when(F.col("known").isNull(), F.col("next_id")).alias("next_id"), F.lit(1).alias("hops"),
+        F.coalesce("known", F.lit(False)).alias("last_new"))
+    return follow_pointers(nodes).select("request_id", F.col("last_new").alias("applied"))
+
+
+def settle_requests(requests: DataFrame, games: DataFrame) -> DataFrame:
+    """Each request with ``applied`` and the ``reason`` it is refused, as if they were taken one at a time.
+
+    Whether a request applies depends on the ids that earlier ones leave. All are guessed at first; then each
+    round decides every request again from the latest earlier ones on its ids that count as applied. Fates
+    that follow from right ones are right, so the rounds end with those of the ordered log, usually after two
+    or three. Only a long run of requests that overturn each other one by one takes a round for each. No step
+    gathers the requests of one game or of linked games in a task.
+    """
+    requests = stored(requests.select("request_id", F.unix_micros("requested_at").alias("t"), "action", "game_id", "new_game_id"),
+                      "requests")
+    known = stored(games.select(F.col("game_id").alias("id")).distinct().withColumn("known", F.lit(True)), "known-ids")
+    valid = requests.filter((F.col("action") == DELETE) | (F.col("action") == REKEY) & F.col("new_game_id").isNotNull())
+    asks = valid.select("t", "request_id", F.col("game_id").alias("id"), F.lit(0).alias("k")) \
+        .unionByName(valid.filter((F.col("action") == REKEY) & (F.col("new_game_id") != F.col("game_id"))).select(
+            "t", "request_id", F.col("new_game_id").alias("id"), F.lit(1).alias("k")))
+    guess = stored(_first_guess(valid, known), "request-fates")
+    while True:
+        events = _events(valid.join(guess.filter("applied").select("request_id"), "request_id", "left_semi"))
+        rows = asks.withColumn("present", F.lit(None).cast("boolean")).unionByName(events.withColumn("k", F.lit(2)))
+        found = last_value_before(rows, ["id"], ["t", "request_id", "k"], "present", "was").filter("k < 2") \
+            .join(known, "id", "left").withColumn("was", F.coalesce("was", "known", F.lit(False)))
+        sides = found.groupBy("request_id").agg(F.max(F.when(F.col("k") == 0, F.col("was"))).alias("has_game"),
+                                                F.coalesce(F.max(F.when(F.col("k") == 1, F.col("was"))), F.lit(False)).alias("taken"))
+        fates = stored(sides.join(guess.withColumnRenamed("applied", "guessed"), "request_id").select(
+            "request_id", "has_game", "taken", "guessed", (F.col("has_game") & ~F.col("taken")).alias("applied")), "request-fates")
+        if fates.filter("applied != guessed").isEmpty():
+            break
+        guess = fates.select("request_id", "applied")
+    reason = (F.when(~F.col("action").isin(DELETE, REKEY), F.lit(UNKNOWN_ACTION))
+              .when((F.col("action") == REKEY) & F.col("new_game_id").isNull(), F.lit(MISSING_NEW_ID))
+              .when(~F.col("has_game"), F.lit(UNKNOWN_GAME)).when(F.col("taken"), F.lit(ID_TAKEN)))
+    return requests.join(fates.select("request_id", "has_game", "taken", "applied"), "request_id", "left") \
+        .withColumn("applied", F.coalesce("applied", F.lit(False))).withColumn("reason", reason).drop("has_game", "taken")
+
+
+def final_ids(applied: DataFrame) -> DataFrame:
+    """Where the rows under each id end up after applied requests: ``orig_id``, ``final_id`` (null: deleted).
+
+    Rows leave an id with the first applied request on it and go on with the next one on their new id.
+    """
+    moves = applied.select("request_id", "t", "game_id", F.when(F.col("action") == REKEY, F.col("new_game_id")).alias("new_game_id"))
+    following = next_request(moves.withColumn("requested_at", F.timestamp_micros("t")))
+    nodes = moves.join(following, "request_id").select(
+        "request_id", "next_id", F.lit(1).alias("hops"), F.struct(F.col("new_game_id").alias("id")).alias("last_new"))
+    first = moves.groupBy("game_id").agg(F.min(F.struct("t", "request_id"))["request_id"].alias("request_id"))
+    return first.join(follow_pointers(nodes), "request_id").select(
+        F.col("game_id").alias("orig_id"), F.col("last_new.id").alias("final_id")) \
+        .filter(F.col("final_id").isNull() | (F.col("final_id") != F.col("orig_id")))
 
 
 @dataclass
@@ -314,30 +319,13 @@ class Applied:
 def apply_requests(games: DataFrame, tiers: DataFrame, requests: DataFrame) -> Applied:
     """Apply the request log in order with cascades.
 
-    Whether a request applies depends on the ids left by earlier ones, so
-    requests are grouped by the component of ids they link (see
-    :func:`components`) and each component's log is replayed in order in
-    its own task. Components are independent, so the groups run in
-    parallel; only the requests and the existing ids they name enter a
-    group, never the games or tiers themselves, which are then rewritten
-    with distributed joins on game id.
+    Requests are settled in rounds (see :func:`settle_requests`); games and tiers are then rewritten with
+    joins on the ids that changed. Tiers follow the id they have, also those that had no game before.
     """
-    labels = components(requests)
-    reqs = requests.join(labels.withColumnRenamed("id", "game_id"), "game_id") \
-        .select("label", F.lit("request").alias("_kind"), "request_id", "requested_at", "action",
-                "game_id", "new_game_id")
-    known = labels.join(games.select(F.col("game_id").alias("id")), "id", "left_semi")
-    exists = known.select("label", F.lit("exists").alias("_kind"),
-                          F.lit(None).cast("long").alias("request_id"),
-                          F.lit(None).cast("timestamp").alias("requested_at"),
-                          F.lit(None).cast("string").alias("action"),
-                          F.col("id").alias("game_id"), F.lit(None).cast("long").alias("new_game_id"))
-    out = reqs.unionByName(exists).groupBy("label").applyInPandas(_replay_fn(), RESULT_SCHEMA)
-    ensure_checkpoint_dir(requests.sparkSession)
-    out = out.checkpoint()
-    fates = out.filter(F.col("kind") == "request").select("request_id", "applied", "reason")
-    id_map = out.filter(F.col("kind").isin("moved", "deleted")).select("orig_id", "final_id")
-    tier_map = out.filter(F.col("kind") == "tiers").select("orig_id", "final_id")
+    settled = stored(settle_requests(requests, games), "settled-requests")
+    fates = settled.select("request_id", "applied", "reason")
+    tier_map = stored(final_ids(settled.filter("applied")), "final-ids")
+    id_map = tier_map.join(games.select(F.col("game_id").alias("orig_id")), "orig_id", "left_semi")
     named = lambda ids: ids.withColumnRenamed("orig_id", "game_id").withColumn("_named", F.lit(True))
     # A game named in the map is deleted when its final id is null.
     keep = F.col("_named").isNull() | F.col("final_id").isNotNull()
