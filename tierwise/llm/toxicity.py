@@ -47,9 +47,11 @@ class Trie:
 
     def __init__(self, terms: dict[str, bool | None]) -> None:
         self.root: dict = {}
-        # One mistake in five letters or more leaves the first two or the last three as they are.
-        self.heads = {term[:2] for term in terms}
-        self.tails = {term[-3:] for term, fuzzy in terms.items() if fuzzy and len(term) >= 5}
+        # One mistake leaves one half of a term as it is; terms that allow none are whole at the beginning.
+        halves = {term: len(term) // 2 if fuzzy and len(term) >= 5 else len(term) for term, fuzzy in terms.items()}
+        self.heads = {term[:half] for term, half in halves.items()}
+        self.tails = {term[half:] for term, half in halves.items() if half < len(term)}
+        self.sizes = [sorted({len(part) for part in parts}) for parts in (self.heads, self.tails)]
         for term, fuzzy in terms.items():
             node = self.root
             for letter in term:
@@ -62,7 +64,7 @@ class Trie:
         ``exact`` and ``off`` are the automaton's states: bit k is set when the letters of the trie's
         path so far spell the first k letters of the word with no mistake, or with one.
         """
-        if word[:2] not in self.heads and word[-3:] not in self.tails:
+        if not (any(word[:k] in self.heads for k in self.sizes[0]) or any(word[-k:] in self.tails for k in self.sizes[1])):
             return 0
         letters: dict[str, int] = {}
         for k, letter in enumerate(word):
@@ -118,8 +120,9 @@ class ToxicityModel:
             kinds = list(map(seen.get, words))
         direct = quoted = misspelled = harmless = 0
         if any(kinds):
+            harmless = kinds.count(3)
             for at, kind in enumerate(kinds):
-                if kind:
+                if kind and kind != 3:
                     near = words[max(0, at - self.window):at + self.window + 1]
                     opened = any(w[0] in QUOTES for w in near[:self.window + 1])
                     closed = any(w.rstrip(".,;:!?")[-1:] in QUOTES for w in near[-self.window - 1:])
@@ -127,8 +130,6 @@ class ToxicityModel:
                         quoted += 1
                     elif kind == 2:
                         direct += 1
-                    elif kind == 3:
-                        harmless += 1
                     else:
                         misspelled += 1
         if harmless >= often(len(words)):
@@ -228,7 +229,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> Tox
     general = dict.fromkeys(INSULTS, True)
     if not toxic or not clean:
         return ToxicityModel(general, EXPECTED)
-    counts = (known.mapInArrow(_count_terms, "term string, dense boolean, toxic long, clean long, whole long")
+    # Copies of a text say nothing new about its words.
+    counts = (known.dropDuplicates(["text"]).mapInArrow(_count_terms, "term string, dense boolean, toxic long, clean long, whole long")
               .groupBy("term", "dense").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b"), F.sum("whole").alias("w"))
               .where(_singled_out(toxic, clean)).groupBy("term").agg(F.max_by(F.struct("a", "b", "w", "dense"), F.struct(F.col("a") - 4 * F.col("b"), ~F.col("dense"))).alias("c"))
               .select("term", "c.*"))
