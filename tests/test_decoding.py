@@ -4,8 +4,11 @@ import datetime as dt
 import json
 import re
 
+from pyspark.sql import functions as F
+
 from feed import ABSENT, DETAIL, catalogs, detail, nodes, responses, tier
 from tierwise.functions.extract import printed_tickets, printed_tickets_loose
+from tierwise.functions.text import fold_key
 from tierwise.sources import catalog as C
 from tierwise.sources import details as D
 
@@ -116,3 +119,10 @@ def test_listing_changes_over_ranges_of_runs(spark):
     plan = changes._jdf.queryExecution().optimizedPlan().toString()
     windows = re.findall(r"lag\(fetch_id#.*?windowspecdefinition\((\w+)", plan)
     assert windows and set(windows) == {"_pid"}          # no window sorts all runs in one task
+
+
+def test_identifiers_fold_alike_with_and_without_accents(spark):
+    cases = {"Gold Rush  ": "gold rush", " Gold\t": " gold\t", "ÉCLAIR": "eclair", "Straße ": "strasse", "Æon": "æon",
+             "": "", "é": "e", "Café\u2028": "cafe\u2028", None: None}
+    df = spark.createDataFrame([(k,) for k in cases], "s string")
+    assert {r[0]: r[1] for r in df.select("s", fold_key(F.col("s"))).collect()} == cases

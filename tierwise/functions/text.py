@@ -14,9 +14,11 @@ def fold_key(c: Column) -> Column:
     Unicode case folding, canonical decomposition with the combining marks
     dropped, then trailing U+0020 spaces removed; leading spaces count. Two
     strings are equal under the stored tables' collation when their keys are.
-    Built in an Arrow-batched pandas UDF, since Spark SQL has no Unicode
-    normalisation function. The UDF is defined locally so it is shipped to
-    the Python workers by value and needs no installed package there.
+    ASCII text takes Spark's own functions. The rest goes through an
+    Arrow-batched pandas UDF, since Spark SQL has no Unicode normalisation
+    function and its collations also equate letters such as "æ" and "ae".
+    The UDF is defined locally so it is shipped to the Python workers by
+    value and needs no installed package there.
     """
     def fold_series(s: pd.Series) -> pd.Series:
         import unicodedata
@@ -27,7 +29,9 @@ def fold_key(c: Column) -> Column:
 
         return s.map(fold, na_action="ignore")
 
-    return F.pandas_udf(fold_series, T.StringType())(c)
+    ascii_only = F.octet_length(c) == F.char_length(c)
+    folded = F.pandas_udf(fold_series, T.StringType())(F.when(~ascii_only, c))
+    return F.when(ascii_only, F.rtrim(F.lower(c))).otherwise(folded)
 
 
 def stored_length(c: Column) -> Column:
