@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from feed import ABSENT, T0, catalogs, detail, tier
 from helpers import rows_of, same_bag
 from tierwise import queries as Q
+from tierwise import schemas
 from tierwise.operators import history as H
 from tierwise.plans import maintenance as M
 
@@ -117,3 +119,59 @@ def test_orphan_tiers_follow_the_id_they_have(spark):
         requests, "request_id long, requested_at timestamp, action string, game_id long, new_game_id long"))
     assert sorted(map(tuple, applied.tiers.collect())) == [(1, 8), (2, 8), (3, 300)]
     assert sorted(map(tuple, M.moved_games(applied, tiers).collect())) == [(1, 8, 2), (100, 300, 1)]
+
+
+def test_nearest_values_across_range_borders(spark):
+    df = spark.range(200_000, numPartitions=16).select(
+        F.when(F.col("id") % 10 < 7, 0).otherwise(F.col("id") % 50).alias("k"), F.xxhash64("id").alias("t"),
+        F.when(F.col("id") % 40_000 == 3, F.col("id")).alias("v"))
+    got = H.nearest_values(df, ["k"], ["t"], "v", "before", "after").orderBy("k", "t").toPandas()
+    for _, rows in got.groupby("k"):
+        assert rows.before.equals(rows.v.ffill().shift()) and rows.after.equals(rows.v.bfill().shift(-1))
+    assert len(got) == 200_000
+
+
+def test_reported_counts_against_neighbouring_fetches(spark, sf0001, snaps):
+    # Some reports are moved or given other counts, so that every verdict occurs.
+    n = F.col("update_id") % 5
+    reports = Q.Tables(spark, sf0001).tier_updates.withColumns({
+        "total_prizes": F.when(n == 0, F.col("total_prizes") + 1).otherwise(F.col("total_prizes")),
+        "paid_prizes": F.when(n == 1, -1).when(n == 2, F.col("paid_prizes") + 10**6).otherwise(F.col("paid_prizes")),
+        "updated_at": F.when(n == 3, F.timestamp_seconds(F.lit(0))).otherwise(F.col("updated_at"))})
+    expected = set()
+    for u in reports.collect():
+        seen = snaps.get((u.game_id, u.tier_number), [])
+        earlier, later = [s for s in seen if s.fetched_at <= u.updated_at], [s for s in seen if s.fetched_at > u.updated_at]
+        near = [earlier[-1] if earlier else None, later[0] if later else None]
+        if not seen:
+            verdict = "no_snapshot"
+        elif u.total_prizes not in [s.total_prizes for s in near if s]:
+            verdict = "total_differs"
+        elif near[0] and u.paid_prizes < near[0].paid_prizes:
+            verdict = "paid_too_low"
+        elif near[1] and u.paid_prizes > near[1].paid_prizes:
+            verdict = "paid_too_high"
+        else:
+            verdict = "agrees"
+        expected.add((u.update_id, u.game_id, u.tier_number, *[s and s.response_id for s in near], verdict))
+    got = rows_of(H.reconcile_tier_counts(Q.Tables(spark, sf0001).detail_responses, reports))
+    assert same_bag(got, list(expected))
+    assert {r[-1] for r in expected} >= {"no_snapshot", "total_differs", "paid_too_low", "agrees"}
+
+
+def test_daily_odds_ranking(spark):
+    def body(game, printed, paid, **changes):
+        return detail(massGameID=game, prizeTierInfo=ABSENT, amountPrinted=printed, prizeTiers=[
+            tier(totalPrizes=100, paidPrizes=paid, prizesRemaining=100 - paid)], **changes)
+
+    landed = [(1, 0, body(1, 1000, 0, gameName="First")), (2, 1, body(1, None, 50, gameName="Second")),
+              (3, 1, body(2, 500, 0)), (4, 0, body(3, None, 0)), (5, 5, body(1, 9000, 0))]
+    details = spark.createDataFrame([(k, 1, k, 0, T0 + dt.timedelta(days=d), T0, 200, b) for k, d, b in landed],
+                                    schemas.DETAIL_RESPONSES)
+    listed = '[{"massGameID": 1}, {"massGameID": 2}, {"massGameID": 3}, {"massGameID": 4}, {"massGameID": 1}]'
+    got = H.daily_odds_ranking(catalogs(spark, listed, listed, '[{"massGameID": 2}]'), details.unionAll(details))
+    day = [T0.date() + dt.timedelta(days=k) for k in range(3)]
+    assert [tuple(r) for r in got.orderBy("day", "odds_rank").collect()] == [
+        (day[0], 1, 1, "First", 1000, Decimal("0.1000"), 1), (day[0], 3, 4, "Lucky Seven", None, None, 2),
+        (day[1], 2, 3, "Lucky Seven", 500, Decimal("0.2000"), 1), (day[1], 1, 2, "Second", 1000, Decimal("0.0526"), 2),
+        (day[1], 3, 4, "Lucky Seven", None, None, 3), (day[2], 2, 3, "Lucky Seven", 500, Decimal("0.2000"), 1)]

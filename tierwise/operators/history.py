@@ -102,6 +102,28 @@ def last_value_before(df: DataFrame, keys: list[str], order: list[str], value: s
         .withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_pid", "_carry")
 
 
+def nearest_values(df: DataFrame, keys: list[str], order: list[str], value: str,
+                   before: str, after: str) -> DataFrame:
+    """Add ``before`` and ``after``: the nearest non-null ``value`` among earlier and later rows of the same key.
+
+    Same layout as :func:`with_previous`; both directions read one exchange by range. Rows with no value on a
+    side within their partition take the nearest one of the same key from the partitions beyond.
+    """
+    ranged = _ranged(df, keys + order)
+    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.col(value).alias("_v"))
+    given = F.when(F.col(value).isNotNull(), packed)
+    ends = ranged.groupBy("_pid", *keys).agg(F.min(given)["_v"].alias("_head"), F.max(given)["_v"].alias("_tail"))
+    out, carries = ranged, ends
+    for name, end, way in ((before, "_tail", F.asc), (after, "_head", F.desc)):
+        rows = Window.partitionBy("_pid", *keys).orderBy(*map(way, order)).rowsBetween(Window.unboundedPreceding, -1)
+        parts = Window.partitionBy(*keys).orderBy(way("_pid")).rowsBetween(Window.unboundedPreceding, -1)
+        out = out.withColumn(name, F.last(value, ignorenulls=True).over(rows))
+        carries = carries.withColumn(f"_carry{end}", F.last(end, ignorenulls=True).over(parts))
+    return out.join(carries, ["_pid", *keys], "left").withColumns({
+        before: F.coalesce(before, "_carry_tail"), after: F.coalesce(after, "_carry_head")}) \
+        .drop("_pid", "_head", "_tail", "_carry_head", "_carry_tail")
+
+
 def snapshots(detail_responses: DataFrame, unique_tiers_only: bool = False,
               keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per tier of every accepted detail, at its response's fetch time.
@@ -275,6 +297,60 @@ def stale_games(catalog_fetches: DataFrame, detail_responses: DataFrame, games:
         .join(listed, "game_id", "left").select("game_id", "game_name", "last_fetched_at", "last_listed_at")
 
 
+def reconcile_tier_counts(detail_responses: DataFrame, tier_updates: DataFrame) -> DataFrame:
+    """Hold each separately reported tier count against the fetches just before and after it.
+
+    Claims only grow, so ``paid_prizes`` should lie between those of its neighbours, and ``total_prizes``
+    should be that of one of them. A fetch at the very time of a report counts as before it.
+    """
+    keys, counts = ["game_id", "tier_number"], ["total_prizes", "paid_prizes"]
+    snaps = snapshots(detail_responses, unique_tiers_only=True).select(
+        *keys, F.col("fetched_at").alias("at"), F.lit(0).alias("kind"), F.col("response_id").alias("id"),
+        F.struct("response_id", *counts).alias("snapshot"), *counts)
+    reports = tier_updates.dropDuplicates(["update_id"]).select(
+        *keys, F.col("updated_at").alias("at"), F.lit(1).alias("kind"), F.col("update_id").alias("id"),
+        F.lit(None).cast(snaps.schema["snapshot"].dataType).alias("snapshot"), *counts)
+    held = nearest_values(snaps.unionByName(reports), keys, ["at", "kind", "id"], "snapshot", "before", "after") \
+        .filter("kind = 1")
+    same_total = F.lit(False)
+    for side in ("before", "after"):
+        same_total = same_total | F.coalesce(F.col("total_prizes") == F.col(side)["total_prizes"], F.lit(False))
+    verdict = (F.when(F.col("before").isNull() & F.col("after").isNull(), "no_snapshot")
+               .when(~same_total, "total_differs")
+               .when(F.col("paid_prizes") < F.col("before.paid_prizes"), "paid_too_low")
+               .when(F.col("paid_prizes") > F.col("after.paid_prizes"), "paid_too_high")
+               .otherwise("agrees"))
+    return held.select(F.col("id").alias("update_id"), *keys, F.col("before.response_id").alias("before_response_id"),
+                       F.col("after.response_id").alias("after_response_id"), verdict.alias("verdict"))
+
+
+def daily_odds_ranking(catalog_fetches: DataFrame, detail_responses: DataFrame) -> DataFrame:
+    """Each day's listed games ranked by the odds that their details up to that day allow to estimate.
+
+    Details are first cut down to one row for each game and day, so a game that is fetched very often costs
+    no more in the window than any other. ``amount_printed`` is the last one known.
+    """
+    acc = det.accepted_details(det.successful_responses(detail_responses), keep=["fetched_at"]) \
+        .filter(F.size(C.repeated_tier_numbers()) == 0)
+    total = lambda c: F.aggregate("tiers", F.lit(0).cast("long"),
+                                  lambda s, t: s + F.coalesce(t[c].cast("long"), F.lit(0))).alias(c)
+    fetches = acc.select("game_id", utc_day(F.col("fetched_at")).alias("day"), F.struct(
+        "fetched_at", "response_id", "game_name", *map(total, ["total_prizes", "paid_prizes", "prizes_remaining"])).alias("d"),
+        F.when(F.col("amount_printed").isNotNull(), F.struct("fetched_at", "response_id", "amount_printed")).alias("p")) \
+        .groupBy("game_id", "day").agg(F.max("d").alias("d"), F.max("p").alias("p"))
+    listed = cat.valid_catalog_entries(catalog_fetches).select(
+        F.col("game_id").cast("long").alias("game_id"), utc_day(F.col("fetched_at")).alias("day"), F.lit(True).alias("listed")).distinct()
+    so_far = Window.partitionBy("game_id").orderBy("day")
+    known = fetches.join(listed, ["game_id", "day"], "full").withColumns(
+        {c: F.last(c, ignorenulls=True).over(so_far) for c in ("d", "p")}) \
+        .filter(F.col("listed") & F.col("d").isNotNull()).select("day", "game_id", "d.*", "p.amount_printed")
+    left = F.when(F.col("total_prizes") != 0, F.col("amount_printed").cast("long") - F.col("paid_prizes"))
+    odds = known.withColumn("estimated_new_odds", numbers.ratio(F.col("prizes_remaining"), left, 4))
+    best = Window.partitionBy("day").orderBy(F.desc_nulls_last("estimated_new_odds"), "game_id")
+    return odds.select("day", "game_id", "response_id", "game_name", "amount_printed", "estimated_new_odds",
+                       F.row_number().over(best).alias("odds_rank"))
+
+
 SNAPSHOT_COLUMNS = ["response_id", "tier_pos", "game_id", "fetched_at", "tier_number",
                     "total_prizes", "paid_prizes", "prizes_remaining"]
 

@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierwise import schemas
 from tierwise.sources.tables import read_path
@@ -74,15 +75,29 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
-    def replace(self, games: DataFrame, prize_tiers: DataFrame) -> None:
-        """Put these rows in place of all stored games and tiers, both at once or not at all."""
+    def replace(self, games: DataFrame, prize_tiers: DataFrame,
+                quarantine: dict[str, DataFrame] | None = None) -> None:
+        """Put these rows in place of all stored games and tiers, both at once or not at all.
+
+        ``quarantine`` has the rows taken out of each table; :meth:`quarantined` returns them once the
+        replacement is complete.
+        """
         number = self._generation()[0] + 1
         folder = f"tables-{number}-{uuid.uuid4().hex}"
+        for name, df in (quarantine or {}).items():
+            df.withColumn("folder", F.lit(folder)).write.mode("append").parquet(self.path(f"quarantined_{name}"))
         for name, df in zip(REPLACED, (games, prize_tiers)):
             df.select(schemas.TABLES[name].names).write.parquet(os.path.join(self.root, folder, name))
         pointer = self.spark.createDataFrame([(number, folder)], "number int, folder string").coalesce(1)
         pointer.write.mode("append").parquet(os.path.join(self.root, GENERATIONS))
 
+    def quarantined(self, name: str) -> DataFrame | None:
+        """All rows that completed replacements took out of table ``name``; None if none ever were."""
+        rows, done = self.appended(f"quarantined_{name}"), self.appended(GENERATIONS)
+        if rows is None or done is None:
+            return None
+        return rows.join(done, "folder", "left_semi").drop("folder")
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows as new files of table ``name`` (one Spark job, one commit)."""
         cols = [f.name for f in schemas.TABLES[name].fields] if name in schemas.TABLES else df.columns

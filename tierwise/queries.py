@@ -12,10 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.operators import analytics, constraints, history, prints
+from tierwise.operators import analytics, constraints, history, prints, profile
 from tierwise.plans import appends
 from tierwise.plans import maintenance
-from tierwise.plans import ledger, refresh
+from tierwise.plans import ledger, refresh, repair
 from tierwise.plans import load as load_plan
 from tierwise.plans.warehouse import Warehouse
 from tierwise.session import new_run_dir, stored
@@ -197,6 +197,10 @@ def approx_distinct_games_per_day(spark: SparkSession, data_dir: str) -> DataFra
     return ok.groupBy(day.alias("day")).agg(F.approx_count_distinct("requested_id", 0.01).alias("games"))
 
 
+def profile_detail_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_detail_schema(Tables(spark, data_dir).detail_responses)
+
+
 # --- integrity checks ----------------------------------------------------------
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,6 +245,10 @@ def stored_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.stored_integrity_audit(*_games_tiers(spark, data_dir))
 
 
+def repair_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repair.repair_stored_tables(_warehouse(spark, data_dir, "repair"))
+
+
 # --- the incremental load --------------------------------------------------------
 
 def _warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
@@ -390,6 +398,16 @@ def expected_return_per_dollar(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.expected_return_per_dollar(t.games, t.prize_tiers)
 
 
+def reconcile_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return history.reconcile_tier_counts(t.detail_responses, t.tier_updates)
+
+
+def daily_odds_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return history.daily_odds_ranking(t.catalog_fetches, t.detail_responses)
+
+
 # --- maintenance ----------------------------------------------------------------------
 
 def _load_ts() -> dt.datetime:
