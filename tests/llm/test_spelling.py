@@ -59,3 +59,9 @@ def test_runs_and_empty_table(spark):
     row = spark.createDataFrame([("It's ÉTé, x2Y×z œuvre",)], "text string").select(letter_runs(F.col("text")).alias("r")).first()
     assert row.r == ["it", "s", "Été", "x", "y×z", "uvre"]
     assert spelling_groups(spark.createDataFrame([], "word string")).isEmpty()
+
+
+def test_word_tables_are_not_broadcast(spark):
+    words = spark.createDataFrame([("letters",)] * 40 + [("leters",)] * 5, "word string")
+    plan = spelling_groups(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

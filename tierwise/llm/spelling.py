@@ -23,6 +23,14 @@ _PART_BITS = 40
 _SPLIT, _DOUBLED, _SKIPPED = 0, 1, 2
 
 
+def _matched(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join by sorting both sides.
+
+    Word tables compress so well that their files look small enough to broadcast, but their rows fill the driver.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def letter_runs(text: Column) -> Column:
     """Runs of Latin letters (A to Z and U+00C0 to U+00FF) in a text, A to Z in lower case; none for a null."""
     runs = F.split(F.coalesce(text, F.lit("")), "[^A-Za-zÀ-ÿ]+")
@@ -91,7 +99,7 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     forward = trie_nodes(words.select(F.col("word").alias("key"))).withColumnsRenamed({"key": "word", "nodes": "heads"})
     backward = trie_nodes(words.select(F.reverse("word").alias("key"))).select(F.reverse("key").alias("word"), F.col("nodes").alias("tails"))
-    known = stored(words.join(forward, "word").join(backward, "word"), "trie-words")
+    known = stored(_matched(_matched(words, forward, "word"), backward, "word"), "trie-words")
 
     root = F.array(F.lit(0).cast("long"))
     size = F.size("letters")
@@ -113,7 +121,7 @@ def near_words(words: DataFrame) -> DataFrame:
         .where(F.size("near") > 0).groupBy("id").agg(
             F.sum(F.size("near")).alias("n_near"),
             F.min(F.struct(F.get("near", 0)["less"].alias("less"), F.get("near", 0)["id"].alias("id"))).alias("best"))
-    return known.select("id", "word", "n").join(found, "id", "left")
+    return _matched(known.select("id", "word", "n"), found, "id", "left")
 
 
 def _last_forms(links: DataFrame) -> DataFrame:
@@ -121,7 +129,7 @@ def _last_forms(links: DataFrame) -> DataFrame:
     links = stored(links, "spelling-links")
     while True:
         onward = links.select(F.col("id").alias("form"), F.col("form").alias("next"))
-        links = stored(links.join(onward, "form", "left").select(
+        links = stored(_matched(links, onward, "form", "left").select(
             "id", F.coalesce("next", "form").alias("form"), F.col("next").isNotNull().alias("moved")), "spelling-links")
         if links.where("moved").isEmpty():
             return links.select("id", F.col("form").alias("root"))
@@ -144,6 +152,6 @@ def spelling_groups(words: DataFrame, letters: int = 6, least: int = 5, times: i
                                              F.when(common, -F.col("best.less")).alias("form_n")), "near-words")
     roots = _last_forms(near.where("form_id is not null").select("id", F.col("form_id").alias("form")))
     name = lambda key, column: near.select(F.col("id").alias(key), F.col("word").alias(column))
-    return (near.join(roots.withColumnRenamed("root", "root_id"), "id", "left")
-            .join(name("form_id", "form"), "form_id", "left").join(name("root_id", "root"), "root_id", "left")
-            .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))
+    named = _matched(near, roots.withColumnRenamed("root", "root_id"), "id", "left")
+    named = _matched(_matched(named, name("form_id", "form"), "form_id", "left"), name("root_id", "root"), "root_id", "left")
+    return named.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
