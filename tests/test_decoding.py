@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from feed import ABSENT, DETAIL, catalogs, detail, nodes, responses, tier
@@ -126,3 +127,9 @@ def test_identifiers_fold_alike_with_and_without_accents(spark):
              "": "", "é": "e", "Café\u2028": "cafe\u2028", None: None}
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     assert {r[0]: r[1] for r in df.select("s", fold_key(F.col("s"))).collect()} == cases
+
+
+@pytest.mark.parametrize("job", [D.require_prize_tiers, D.first_printed_count, D.field_defaults, D.project_games])
+def test_filters_do_not_repeat_the_decoding(spark, job):
+    plan = job(responses(spark, ["{}"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array<map<string,variant>>") <= 1 and plan.count("map_values(") <= 3

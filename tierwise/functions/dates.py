@@ -20,20 +20,23 @@ def parse_start_date(text: Column) -> Column:
     time, gives null. Works in ``timestamp_ntz`` arithmetic throughout, so the
     session time zone never matters.
     """
-    def g(i: int) -> Column:
-        return F.regexp_extract(text, ISO_8601, i)
-
-    def num(i: int) -> Column:
-        return F.when(g(i) != "", g(i).try_cast("int")).otherwise(F.lit(0))
-
-    matched = text.rlike(ISO_8601)
-    sec = num(6)
-    round_up = F.when(F.substring(g(7), 1, 1) >= F.lit("5"), 1).otherwise(0)
-    sign = F.when(g(9) == "-", -1).otherwise(1)
-    offset = sign * (num(10) * 3600 + num(11) * 60)
-    base = F.try_make_timestamp_ntz(num(1), num(2), num(3), num(4), num(5), F.lit(0))
+    def at(i: int, n: int = 1) -> Column:
+        return F.substring(text, i, n)
+
+    def num(i: int, given: Column) -> Column:
+        return F.when(given, at(i, 2).try_cast("int")).otherwise(0)
+
+    # Text that matches has each part at a fixed place, the offset at the end.
+    time = at(11) == "T"
+    sec = num(18, time & (at(17) == ":"))
+    round_up = F.when(time & (at(20) == ".") & (at(21) >= "5"), 1).otherwise(0)
+    shifted_zone = at(-6).isin("+", "-") & (at(-3) == ":")
+    sign = F.when(at(-6) == "-", -1).otherwise(1)
+    offset = sign * (num(-5, shifted_zone) * 3600 + num(-2, shifted_zone) * 60)
+    base = F.try_make_timestamp_ntz(at(1, 4).try_cast("int"), at(6, 2).try_cast("int"), at(9, 2).try_cast("int"),
+                                    num(12, time), num(15, time), F.lit(0))
     shifted = F.timestamp_add("SECOND", sec + round_up - offset, base)
-    return F.when(matched & (sec <= 59), shifted)
+    return F.when(text.rlike(ISO_8601), F.when(sec <= 59, shifted))
 
 
 def default_start_date() -> Column:

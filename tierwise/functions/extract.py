@@ -34,9 +34,9 @@ MAX_PRINTED = 1_000_000_000
 
 
 def _attempt(text: Column, pattern: str, low: int, high: int) -> Column:
-    digits = F.regexp_replace(F.regexp_extract(text, pattern, 1), ",", "")
-    n = digits.try_cast("int")
-    return F.when(n.between(low, high), n)
+    n = F.translate(F.regexp_extract(text, pattern, 1), ",", "").try_cast("int")
+    # As a list of one, so that the pattern runs once for the test and the result.
+    return F.get(F.filter(F.array(n), lambda found: found.between(low, high)), 0)
 
 
 def printed_tickets(text: Column, patterns: Sequence[str] = STRICT_PATTERNS,

@@ -16,10 +16,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INT32_MIN = -(2 ** 31)
-INT32_MAX = 2 ** 31 - 1
-
-
 _END = "end of body"
 
 
@@ -102,51 +98,43 @@ def is_object(v: Column) -> Column:
     return F.schema_of_variant(v).startswith("OBJECT")
 
 
-def lookup(obj: Column, key: str) -> Column:
-    """``struct(n, v, s)``: how often ``key`` occurs in any case, its first value and type.
+def members(obj: Column) -> Column:
+    """``struct(keys, values)`` of an object: its keys in lower case and their values, in one order; null for a null.
 
-    Computing this once per key and reading its fields afterwards keeps the
-    map scan out of every rule that needs the key.
+    Opening an object copies its values, so this belongs in a column or lambda of its own that :func:`member` reads.
     """
-    matches = F.map_filter(obj, lambda k, _: F.lower(k) == F.lit(key.lower()))
-    value = F.get(F.map_values(matches), 0)
-    return F.struct(F.coalesce(F.size(matches), F.lit(0)).alias("n"), value.alias("v"),
-                    F.schema_of_variant(value).alias("s"))
+    return F.when(obj.isNotNull(), F.struct(F.transform(F.map_keys(obj), F.lower).alias("keys"),
+                                            F.map_values(obj).alias("values")))
 
 
-class Bound:
-    """One key looked up case-insensitively in an object map.
+def member(of: Column, key: str) -> Column:
+    """The first value of ``key`` in any letter case among :func:`members`, null when it is absent."""
+    return F.get(of["values"], (F.array_position(of["keys"], key.lower()) - 1).cast("int"))
 
-    Built either from the object itself or, cheaper, from the fields of a
-    :func:`lookup` result already computed (``looked``).
-    """
 
-    def __init__(self, obj: Column | None = None, key: str | None = None,
-                 looked: Column | None = None):
-        if looked is None:
-            looked = lookup(obj, key)
-        self.count = looked["n"]
-        self.present = self.count > 0
-        self.repeated = self.count > 1
-        self.value = looked["v"]
-        self.schema = looked["s"]
+def repeats(of: Column, keys: list[str]) -> Column:
+    """Whether one of ``keys`` is given more than once, in any letter case, among :func:`members`."""
+    known = F.filter(of["keys"], lambda k: k.isin([key.lower() for key in keys]))
+    return (F.size(F.array_distinct(of["keys"])) < F.size(of["keys"])) & (F.size(F.array_distinct(known)) < F.size(known))
 
-    def is_int32(self) -> Column:
-        n = F.try_variant_get(self.value, "$", "bigint")
-        return (self.schema == "BIGINT") & n.between(INT32_MIN, INT32_MAX)
 
-    def int_value(self) -> Column:
-        return F.try_variant_get(self.value, "$", "bigint")
+def int32(value: Column, default: Column) -> Column:
+    """A member that must be a JSON integer within 32 bits: ``default`` when absent, null when it is anything else."""
+    return F.when(value.isNull(), default).when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
 
-    def is_null(self) -> Column:
-        return self.schema == "VOID"
 
-    def is_string_or_null(self) -> Column:
-        return self.schema.isin("STRING", "VOID")
+def text(value: Column) -> Column:
+    """The text of a JSON string, null for anything else."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
-    def string_value(self) -> Column:
-        return F.when(self.schema == "STRING",
-                      F.try_variant_get(self.value, "$", "string"))
+
+def kept_apart(value: Column) -> Column:
+    """``value`` as it is, but filters on it stay above the projection that computes it.
+
+    The optimizer takes ``spark_partition_id``, which is never negative, for non-deterministic. It would otherwise
+    rewrite a filter into the decoding expressions, which would then run again for every place that names them.
+    """
+    return F.when(F.spark_partition_id() >= 0, value)
 
 
 def exact(obj: Column, key: str) -> Column:

@@ -19,43 +19,30 @@ BAD_CATALOG = "bad_catalog"
 EMPTY_CATALOG = "empty_catalog"
 
 
-def _element_checks(el):
-    obj = J.as_object(el)
-    bound = J.Bound(obj, ID_KEY)
-    is_null = J.is_json_null(el)
-    ok = is_null | (obj.isNotNull() & ~bound.repeated & (~bound.present | bound.is_int32()))
-    game_id = (F.when(is_null, F.lit(None).cast("long"))
-               .when(bound.present, bound.int_value())
-               .otherwise(F.lit(0).cast("long")))
-    return ok, game_id
-
-
 def decode_runs(catalog_fetches: DataFrame) -> DataFrame:
     """One row per run: its decoded entries (or null) and its reject reason (or null).
 
     Entries are ``array<struct<pos, game_id>>`` in array order. All work is
     per row, so this is a map-only stage over the landed runs.
     """
-    v = F.col("_v")
-    arr = J.as_array(v)
-
-    def entry(el, i):
-        ok, game_id = _element_checks(el)
-        return F.struct(i.alias("pos"), game_id.alias("game_id"), ok.alias("ok"))
-
-    entries = F.transform(arr, entry)
+    v, maps, ids = F.col("_v"), F.col("_maps"), F.col("_ids")
     staged = J.with_parsed(catalog_fetches, "_v").select(
-        "fetch_id", "fetched_at", "status", "_v", entries.alias("_entries"))
-    ok2xx = F.col("status").between(200, 299)
-    empty = J.is_json_null(F.col("_v")) | (F.size(F.col("_entries")) == 0)
-    all_ok = F.forall(F.col("_entries"), lambda e: e["ok"])
-    reason = (F.when(~ok2xx | F.col("_v").isNull(), F.lit(BAD_CATALOG))
-              .when(empty, F.lit(EMPTY_CATALOG))
-              .when(F.col("_entries").isNull() | ~all_ok, F.lit(BAD_CATALOG)))
+        "fetch_id", "fetched_at", "status", "_v", F.try_variant_get(v, "$", "array<map<string,variant>>").alias("_maps"))
+    looked = F.transform(F.transform(maps, J.members), lambda of: F.when(of.isNotNull(), F.struct(
+        J.repeats(of, [ID_KEY]).alias("repeats"), J.member(of, ID_KEY).alias("id"))))
+    staged = staged.withColumn("_ids", F.transform(looked, lambda x: F.when(x.isNotNull(), F.struct(
+        F.when(~x["repeats"], J.int32(x["id"], F.lit(0))).cast("long").alias("game_id")))))
+    # An element that is no object has no map either; only a JSON null may lack one.
+    all_ok = F.forall(ids, lambda x: x.isNull() | x["game_id"].isNotNull()) & (
+        ~F.exists(maps, lambda m: m.isNull()) | F.forall(J.as_array(v), lambda el: F.is_variant_null(el) | J.is_object(el)))
+    reason = (F.when(~F.col("status").between(200, 299) | v.isNull(), F.lit(BAD_CATALOG))
+              .when(F.is_variant_null(v) | (F.size(maps) == 0), F.lit(EMPTY_CATALOG))
+              .when(maps.isNull() | ~all_ok, F.lit(BAD_CATALOG)))
+    staged = staged.withColumn("reject_reason", J.kept_apart(reason))
     return staged.select(
-        "fetch_id", "fetched_at", "status", reason.alias("reject_reason"),
-        F.when(reason.isNull(), F.transform(F.col("_entries"), lambda e: F.struct(
-            e["pos"].alias("pos"), e["game_id"].alias("game_id")))).alias("entries"))
+        "fetch_id", "fetched_at", "status", "reject_reason",
+        F.when(F.col("reject_reason").isNull(), F.transform(ids, lambda x, i: F.struct(
+            i.alias("pos"), x["game_id"].alias("game_id")))).alias("entries"))
 
 
 def catalog_scan(catalog_fetches: DataFrame) -> DataFrame:

@@ -63,63 +63,33 @@ def successful_responses(detail_responses: DataFrame) -> DataFrame:
         .select("response_id", "fetch_id", "pos", "requested_id", "fetched_at", "status", "body")
 
 
-def _int_field(b: J.Bound, default) -> tuple[Column, Column]:
-    good = ~b.present | b.is_int32()
-    value = F.when(b.present, b.int_value().try_cast("int")).otherwise(F.lit(default).cast("int"))
-    return good, value
-
-
-def _string_field(b: J.Bound) -> tuple[Column, Column]:
-    good = ~b.present | b.is_string_or_null()
-    value = F.when(b.present, b.string_value()).otherwise(F.lit(""))
-    return good, value
-
-
-def _look_tier(el: Column) -> Column:
-    """Per tier element: its shape and one :func:`J.lookup` per tier key."""
-    obj = J.as_object(el)
-    return F.struct(obj.isNotNull().alias("is_obj"), J.is_json_null(el).alias("is_null"),
-                    *[J.lookup(obj, k).alias(f"k{i}") for i, k in enumerate(TIER_KEYS)])
-
-
-def _decode_tier(x: Column) -> Column:
-    """Check and type one looked-up tier element (see :func:`_look_tier`)."""
-    bound = {k: J.Bound(looked=x[f"k{i}"]) for i, k in enumerate(TIER_KEYS)}
-    checks = [x["is_obj"]] + [~b.repeated for b in bound.values()]
-    checks.append(~bound["massGameID"].present | bound["massGameID"].is_int32())
-    fields = {}
-    for key, name in TIER_INT_KEYS.items():
-        good, fields[name] = _int_field(bound[key], 0)
-        checks.append(good)
+def _tier_values(of: Column) -> Column:
+    """Per tier element: whether a key repeats, and the value of each tier key; null for a null."""
+    return F.when(of.isNotNull(), F.struct(J.repeats(of, TIER_KEYS).alias("repeats"),
+                                           *[J.member(of, k).alias(k) for k in TIER_KEYS]))
+
+
+def _typed_tier(x: Column) -> Column:
+    """Type one element of :func:`_tier_values`; ``texts_ok`` tells whether all but its integers fit."""
+    fields = {name: J.int32(x[k], F.lit(0)) for k, name in TIER_INT_KEYS.items()}
+    ok = ~x["repeats"] & J.int32(x["massGameID"], F.lit(0)).isNotNull()
     for key, name in TIER_STRING_KEYS.items():
-        good, fields[name] = _string_field(bound[key])
-        checks.append(good)
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
+        fields[name] = F.when(x[key].isNull(), "").otherwise(J.text(x[key]))
+        ok = ok & (x[key].isNull() | F.schema_of_variant(x[key]).isin("STRING", "VOID"))
     tier = F.struct(*[fields[name].alias(name) for name in schemas.TIER_FIELDS])
-    return F.struct(
-        (x["is_null"] | ok).alias("ok"),
-        F.when(~x["is_null"], tier).alias("tier"))
+    return F.when(x.isNotNull(), F.struct(ok.alias("texts_ok"), tier.alias("tier")))
 
 
-def _rich_text(obj: Column) -> dict[str, Column]:
-    """Pick the rich-text source and evaluate its first block's nodes."""
-    has = [F.map_contains_key(obj, k) for k in RICH_TEXT_KEYS]
-    source = F.when(has[0], F.lit(RICH_TEXT_KEYS[0])).when(has[1], F.lit(RICH_TEXT_KEYS[1]))
-    src = F.when(has[0], J.exact(obj, RICH_TEXT_KEYS[0])).when(has[1], J.exact(obj, RICH_TEXT_KEYS[1]))
-    outer = F.try_variant_get(src, "$.text.content", "array<variant>")
-    inner = F.try_variant_get(F.get(outer, 0), "$.content", "array<variant>")
-    path_ok = outer.isNotNull() & (F.size(outer) > 0) & inner.isNotNull()
+def _tier_ok(t: Column) -> Column:
+    ok = t["texts_ok"]
+    for name in TIER_INT_KEYS.values():
+        ok = ok & t["tier"][name].isNotNull()
+    return t.isNull() | ok
 
-    def node(x, i):
-        vv = F.try_variant_get(x, "$.value", "variant")
-        value = F.when(F.schema_of_variant(vv) == "STRING", F.try_variant_get(vv, "$", "string"))
-        good = J.is_object(x) & vv.isNotNull() & F.schema_of_variant(vv).isin("STRING", "VOID")
-        return F.struct(i.alias("idx"), value.alias("value"), (~good).alias("malformed"))
 
-    nodes = F.when(path_ok, F.transform(inner, node))
-    return {"source": source, "path_ok": path_ok, "nodes": nodes}
+def _node(n: Column, i: Column) -> Column:
+    malformed = ~F.coalesce(F.schema_of_variant(n["value"]).isin("STRING", "VOID"), F.lit(False))
+    return F.struct(i.alias("idx"), J.text(n["value"]).alias("value"), malformed.alias("malformed"))
 
 
 def decode_details(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -133,106 +103,67 @@ def decode_details(responses: DataFrame, keep: list[str] | None = None) -> DataF
     """
     keep = [c for c in (keep if keep is not None else responses.columns)
             if c not in ("body", "response_id")]
-    parsed = J.with_parsed(responses, "_v").select("response_id", *keep, J.as_object(F.col("_v")).alias("_obj"))
-    # Each key is looked up once into its own column; the rules below read
-    # those columns, so the map scans are not repeated in every rule.
-    obj = F.col("_obj")
-    lookups = [J.lookup(obj, k) for k in MODEL_KEYS]
-    looked = parsed.select(
-        "response_id", *keep, "_obj",
-        *[lk[f].alias(f"_k{i}{f}") for i, lk in enumerate(lookups) for f in "nvs"])
-    b = {k: J.Bound(looked=F.struct(*[F.col(f"_k{i}{f}").alias(f) for f in "nvs"]))
-         for i, k in enumerate(MODEL_KEYS)}
-    pt = b["prizeTiers"]
-    tiers_arr = J.as_array(pt.value)
-    looked = looked.withColumns({
-        "_tiers_null": pt.is_null(),
-        "_tiers_array": tiers_arr.isNotNull(),
-        "_tiers": F.transform(F.transform(tiers_arr, _look_tier), _decode_tier),
-    })
-
-    checks = [obj.isNotNull()] + [~x.repeated for x in b.values()]
-    id_ok, game_id = _int_field(b["massGameID"], 0)
-    cost_ok, ticket_cost = _int_field(b["ticketCost"], 0)
-    checks += [id_ok, cost_ok]
-    strings = {}
-    for key, name in [("gameName", "game_name"), ("gameIdentifier", "game_identifier"), ("odds", "odds")]:
-        good, value = _string_field(b[key])
-        checks.append(good)
-        strings[name] = value
-    sd = b["startDate"]
-    start_text = sd.string_value()
-    start_parsed = parse_start_date(start_text)
-    checks.append(~sd.present | start_parsed.isNotNull())
-    start_date = F.when(sd.present, start_parsed).otherwise(default_start_date())
-    ap = b["amountPrinted"]
-    checks.append(~ap.present | ap.is_int32() | ap.is_null())
-    amount = F.when(ap.present & ap.is_int32(), ap.int_value().try_cast("int"))
-    decoded_tiers = F.col("_tiers")
-    checks.append(~pt.present | F.col("_tiers_null") | F.col("_tiers_array"))
-    checks.append(F.coalesce(F.forall(decoded_tiers, lambda t: t["ok"]), F.lit(True)))
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
-    ok = F.coalesce(ok, F.lit(False))
-    parsed = looked
-
-    rt = _rich_text(obj)
-    stage1 = parsed.select(
-        "response_id", *keep,
-        ok.alias("ok"),
-        game_id.cast("long").alias("game_id"),
-        strings["game_name"].alias("game_name"),
-        strings["game_identifier"].alias("game_identifier"),
-        start_date.alias("start_date"),
-        ticket_cost.alias("ticket_cost"),
-        strings["odds"].alias("odds"),
-        amount.alias("amount_printed"),
-        F.transform(decoded_tiers, lambda t: t["tier"]).alias("tiers"),
-        F.struct(*[x.present.alias(k) for k, x in b.items()]).alias("present"),
-        F.when(sd.present, start_text).alias("start_text"),
-        rt["source"].alias("rt_source"),
-        rt["path_ok"].alias("rt_path_ok"),
-        rt["nodes"].alias("rt_nodes"),
-    )
-    public = ["game_id", "game_name", "game_identifier", "start_date", "ticket_cost", "odds",
-              "amount_printed", "tiers"]
-    stage1 = stage1.select("response_id", *keep, "ok",
-                           *[F.when(F.col("ok"), F.col(c)).alias(c) for c in public],
-                           "present", "start_text", "rt_source", "rt_path_ok", "rt_nodes")
-
-    hits = F.transform(F.col("rt_nodes"), lambda n: F.struct(
-        n["malformed"].alias("malformed"),
-        F.when(~n["malformed"], printed_tickets(n["value"])).alias("hit")))
-    first = F.get(F.filter(hits, lambda h: h["malformed"] | h["hit"].isNotNull()), 0)
-    no_source = F.col("rt_source").isNull()
-    rich_ok = (F.when(no_source, F.lit(True))
-               .when(~F.col("rt_path_ok"), F.lit(False))
-               .when(first.isNull(), F.lit(True))
-               .otherwise(~first["malformed"]))
+    # Each projection reads the columns of the one before, so that no object is opened and no key looked up twice.
+    d = J.with_parsed(responses, "_v").select("response_id", *keep, J.as_object(F.col("_v")).alias("_obj"))
+    has = [F.map_contains_key("_obj", k) for k in RICH_TEXT_KEYS]
+    d = d.select("response_id", *keep, J.members(F.col("_obj")).alias("_members"),
+                 F.when(has[0], RICH_TEXT_KEYS[0]).when(has[1], RICH_TEXT_KEYS[1]).alias("rt_source"),
+                 F.when(has[0], J.exact(F.col("_obj"), RICH_TEXT_KEYS[0])).when(has[1], J.exact(F.col("_obj"), RICH_TEXT_KEYS[1]))
+                 .alias("_rich"))
+    of, value = F.col("_members"), {k: F.col(f"_{k}") for k in MODEL_KEYS}
+    d = d.select("response_id", *keep, "rt_source", (of.isNotNull() & ~J.repeats(of, MODEL_KEYS)).alias("_keys_ok"),
+                 F.try_variant_get("_rich", "$.text.content[0].content", "array<struct<value:variant>>").alias("_nodes"),
+                 *[J.member(of, k).alias(f"_{k}") for k in MODEL_KEYS])
+    d = d.withColumns({
+        "_start_text": J.text(value["startDate"]),
+        "_maps": F.try_variant_get(value["prizeTiers"], "$", "array<map<string,variant>>"),
+        **{f"_int_{k}": J.int32(value[k], F.lit(0)) for k in ("massGameID", "ticketCost")},
+        "_int_amountPrinted": J.int32(value["amountPrinted"], F.lit(None).cast("int"))})
+    d = d.withColumns({
+        "_start": parse_start_date(F.col("_start_text")),
+        "_typed": F.transform(F.transform(F.transform("_maps", J.members), _tier_values), _typed_tier)})
+
+    strings = {"gameName": "game_name", "gameIdentifier": "game_identifier", "odds": "odds"}
+    tiers = value["prizeTiers"]
+    # An element that is no object has no map either; only a JSON null may lack one.
+    all_maps = ~F.exists("_maps", lambda m: m.isNull()) | F.forall(
+        J.as_array(tiers), lambda el: F.is_variant_null(el) | J.is_object(el))
+    ok = F.col("_keys_ok") & F.col("_int_massGameID").isNotNull() & F.col("_int_ticketCost").isNotNull()
+    for k in strings:
+        ok = ok & (value[k].isNull() | F.schema_of_variant(value[k]).isin("STRING", "VOID"))
+    ok = (ok & (value["startDate"].isNull() | F.col("_start").isNotNull())
+          & (value["amountPrinted"].isNull() | F.col("_int_amountPrinted").isNotNull() | F.is_variant_null(value["amountPrinted"]))
+          & (tiers.isNull() | F.is_variant_null(tiers) | (F.col("_maps").isNotNull() & all_maps & F.forall("_typed", _tier_ok))))
+    d = d.withColumn("ok", F.coalesce(ok, F.lit(False)))
+    public = {
+        "game_id": F.col("_int_massGameID").cast("long"),
+        **{name: F.when(value[k].isNull(), "").otherwise(J.text(value[k])) for k, name in strings.items()},
+        "start_date": F.when(value["startDate"].isNull(), default_start_date()).otherwise(F.col("_start")),
+        "ticket_cost": F.col("_int_ticketCost"), "amount_printed": F.col("_int_amountPrinted"),
+        "tiers": F.transform("_typed", lambda t: t["tier"])}
+    nodes = F.transform("_nodes", _node)
+    d = d.select("response_id", *keep, "ok", *[F.when(F.col("ok"), c).alias(name) for name, c in public.items()],
+                 F.struct(*[value[k].isNotNull().alias(k) for k in MODEL_KEYS]).alias("present"),
+                 F.col("_start_text").alias("start_text"), "rt_source", F.col("_nodes").isNotNull().alias("rt_path_ok"),
+                 nodes.alias("rt_nodes"))
+
+    hits = F.transform("rt_nodes", lambda n: F.struct(
+        n["malformed"].alias("malformed"), F.when(~n["malformed"], printed_tickets(n["value"])).alias("hit")))
+    d = d.withColumn("_hits", hits).withColumn(
+        "_first", F.get(F.filter("_hits", lambda h: h["malformed"] | h["hit"].isNotNull()), 0))
+    no_source, first = F.col("rt_source").isNull(), F.col("_first")
+    rich_ok = no_source | (F.col("rt_path_ok") & ~F.coalesce(first["malformed"], F.lit(False)))
     printed = (F.when(no_source, F.col("amount_printed"))
-               .when(~F.col("rt_path_ok"), F.lit(None).cast("int"))
-               .when(first.isNull(), F.col("amount_printed"))
-               .when(first["malformed"], F.lit(None).cast("int"))
-               .otherwise(first["hit"]))
+               .when(F.col("rt_path_ok"), F.when(first.isNull(), F.col("amount_printed")).otherwise(first["hit"])))
     has_tiers = (F.col("tiers").isNotNull() & (F.size(F.col("tiers")) > 0)
                  & F.forall(F.col("tiers"), lambda t: t.isNotNull()))
-    out = stage1.select(
-        "*",
-        F.when(F.col("ok"), rich_ok).alias("rich_text_ok"),
-        F.when(F.col("ok"), printed).alias("printed"),
-        F.when(F.col("ok"), has_tiers).alias("has_tiers"),
-    )
+    d = d.withColumns({"rich_text_ok": F.when(F.col("ok"), rich_ok), "printed": F.when(F.col("ok"), printed),
+                       "has_tiers": F.when(F.col("ok"), has_tiers)}).drop("_hits", "_first")
     accepted = F.coalesce(F.col("ok") & F.col("rich_text_ok") & F.col("has_tiers"), F.lit(False))
     reason = (F.when(~F.col("ok"), F.lit(BAD_JSON))
               .when(~F.col("rich_text_ok"), F.lit(BAD_RICH_TEXT))
               .when(~F.col("has_tiers"), F.lit(NO_TIERS)))
-    # The accepted flag is guarded by spark_partition_id (always >= 0), which
-    # the optimizer treats as non-deterministic: a filter on the flag then
-    # stays above the decoding projection instead of being rewritten into
-    # the decoding expressions, which would evaluate them a second time.
-    accepted = F.when(F.spark_partition_id() >= 0, accepted)
-    return out.withColumns({"accepted": accepted, "detail_reason": reason})
+    return d.withColumns({"ok": J.kept_apart(F.col("ok")), "accepted": J.kept_apart(accepted), "detail_reason": reason})
 
 
 def detail_scan(detail_responses: DataFrame) -> DataFrame:
@@ -246,13 +177,13 @@ def json_fields_any_case(detail_responses: DataFrame) -> DataFrame:
 
     A key given twice, in the same or another case, has the type ``repeated``.
     """
-    bodies = J.with_parsed(successful_responses(detail_responses).select("response_id", "body"), "_v")
-    obj = J.as_object(F.col("_v"))
-    found = F.transform(F.array(*[F.struct(F.lit(k).alias("field"), J.lookup(obj, k).alias("k")) for k in MODEL_KEYS]),
-                        lambda x: F.when(x["k"]["n"] > 0, F.struct(
-                            x["field"].alias("field"),
-                            F.when(x["k"]["n"] > 1, "repeated").otherwise(J.json_type(x["k"]["v"])).alias("json_type"))))
-    return bodies.filter(obj.isNotNull()).select("response_id", F.inline(F.array_compact(found)))
+    bodies = J.with_parsed(successful_responses(detail_responses).select("response_id", "body"), "_v") \
+        .select("response_id", J.kept_apart(J.members(J.as_object(F.col("_v")))).alias("_members"))
+    of = F.col("_members")
+    found = F.array(*[F.struct(F.lit(k).alias("field"), J.json_type(J.member(of, k)).alias("json_type"),
+                               J.repeats(of, [k]).alias("repeats")) for k in MODEL_KEYS])
+    return bodies.filter(of.isNotNull()).select("response_id", F.inline(F.filter(found, lambda x: x["json_type"].isNotNull()))) \
+        .select("response_id", "field", F.when(F.col("repeats"), "repeated").otherwise(F.col("json_type")).alias("json_type"))
 
 
 def field_defaults(detail_responses: DataFrame) -> DataFrame:
