@@ -24,6 +24,7 @@ from tierwise.operators import history as H
 from tierwise.plans import load as load_plan
 from tierwise.plans.maintenance import COUNTS, latest_of
 from tierwise.plans.warehouse import Warehouse
+from tierwise.session import stored
 
 
 def _as_glob(path: str) -> str:
@@ -122,7 +123,8 @@ def stream_daily_claims(spark: SparkSession, source: str, root: str,
     history_path = os.path.join(root, "snapshots")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        snaps = H.snapshots(batch, unique_tiers_only=True)
+        # Three steps read the snapshots; stored, their details are decoded once.
+        snaps = stored(H.snapshots(batch, unique_tiers_only=True), "landed-snapshots")
         touched = snaps.select("game_id").distinct()
         history = H.append_snapshots(snaps, history_path)
         claims = H.daily_claims(H.claims_between_snapshots(
