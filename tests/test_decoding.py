@@ -133,3 +133,19 @@ def test_identifiers_fold_alike_with_and_without_accents(spark):
 def test_filters_do_not_repeat_the_decoding(spark, job):
     plan = job(responses(spark, ["{}"]))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("array<map<string,variant>>") <= 1 and plan.count("map_values(") <= 3
+
+
+@pytest.mark.parametrize("job", [D.detail_scan, D.first_printed_count, D.project_games, D.flatten_prize_tiers])
+def test_each_body_is_parsed_once_and_not_copied_for_each_key(spark, job):
+    plan = job(responses(spark, ["{}"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "variant" not in plan
+
+
+def test_bound_values_keep_their_types(spark):
+    bodies = [detail(prizeTiers=[tier(), None, tier(type=None)]),
+              detail(prizeTiers=[tier(prizeAmount=True)]), detail(prizeTiers=[tier(prizeAmount=2 ** 31)]), detail(prizeTiers=[[]]),
+              detail(gameName="\ud83d half a pair"), detail(amountPrinted=5.0)]
+    found = {r.response_id - 1000: r for r in D.detail_scan(responses(spark, bodies)).collect()}
+    assert [found[k].ok for k in range(6)] == [True, False, False, False, True, False]
+    assert found[0].tiers[1] is None and found[0].tiers[2].type_of_win is None
+    assert found[4].game_name == "? half a pair"

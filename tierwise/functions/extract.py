@@ -34,7 +34,8 @@ MAX_PRINTED = 1_000_000_000
 
 
 def _attempt(text: Column, pattern: str, low: int, high: int) -> Column:
-    n = F.translate(F.regexp_extract(text, pattern, 1), ",", "").try_cast("int")
+    # Most texts give no digits; a failed cast would cost more than the pattern, so it never sees an empty text.
+    n = F.nullif(F.translate(F.regexp_extract(text, pattern, 1), ",", ""), F.lit("")).try_cast("int")
     # As a list of one, so that the pattern runs once for the test and the result.
     return F.get(F.filter(F.array(n), lambda found: found.between(low, high)), 0)
 

@@ -123,11 +123,6 @@ def int32(value: Column, default: Column) -> Column:
     return F.when(value.isNull(), default).when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
 
 
-def text(value: Column) -> Column:
-    """The text of a JSON string, null for anything else."""
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
-
-
 def kept_apart(value: Column) -> Column:
     """``value`` as it is, but filters on it stay above the projection that computes it.
 
@@ -135,8 +130,3 @@ def kept_apart(value: Column) -> Column:
     rewrite a filter into the decoding expressions, which would then run again for every place that names them.
     """
     return F.when(F.spark_partition_id() >= 0, value)
-
-
-def exact(obj: Column, key: str) -> Column:
-    """Value of a case-sensitive key, or null when the key is absent."""
-    return F.try_element_at(obj, F.lit(key))

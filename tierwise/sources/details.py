@@ -1,7 +1,8 @@
 """Decode landed detail responses into typed games with nested prize tiers.
 
-Each body is parsed once into a variant and every field is bound from it in
-one projection, so decoding is a map-only stage: no shuffle and no Python.
+Each body is parsed once and every model field is bound from it in one pass
+over Arrow batches; dates, print runs and accept rules are Spark expressions
+over those fields. Decoding is a map-only stage, without a shuffle.
 The decoded row carries everything later steps need (scalars, tiers, rich
 text outcome, accept flags), and the large body can be dropped before any
 join.
@@ -21,10 +22,14 @@ Decoding rules:
 
 from __future__ import annotations
 
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise import schemas
+from tierwise.functions import binding as B
 from tierwise.functions import jsonfields as J
 from tierwise.functions.dates import default_start_date, parse_start_date
 from tierwise.functions.extract import printed_tickets
@@ -63,33 +68,71 @@ def successful_responses(detail_responses: DataFrame) -> DataFrame:
         .select("response_id", "fetch_id", "pos", "requested_id", "fetched_at", "status", "body")
 
 
-def _tier_values(of: Column) -> Column:
-    """Per tier element: whether a key repeats, and the value of each tier key; null for a null."""
-    return F.when(of.isNotNull(), F.struct(J.repeats(of, TIER_KEYS).alias("repeats"),
-                                           *[J.member(of, k).alias(k) for k in TIER_KEYS]))
-
-
-def _typed_tier(x: Column) -> Column:
-    """Type one element of :func:`_tier_values`; ``texts_ok`` tells whether all but its integers fit."""
-    fields = {name: J.int32(x[k], F.lit(0)) for k, name in TIER_INT_KEYS.items()}
-    ok = ~x["repeats"] & J.int32(x["massGameID"], F.lit(0)).isNotNull()
-    for key, name in TIER_STRING_KEYS.items():
-        fields[name] = F.when(x[key].isNull(), "").otherwise(J.text(x[key]))
-        ok = ok & (x[key].isNull() | F.schema_of_variant(x[key]).isin("STRING", "VOID"))
-    tier = F.struct(*[fields[name].alias(name) for name in schemas.TIER_FIELDS])
-    return F.when(x.isNotNull(), F.struct(ok.alias("texts_ok"), tier.alias("tier")))
-
-
-def _tier_ok(t: Column) -> Column:
-    ok = t["texts_ok"]
-    for name in TIER_INT_KEYS.values():
-        ok = ok & t["tier"][name].isNotNull()
-    return t.isNull() | ok
-
-
-def _node(n: Column, i: Column) -> Column:
-    malformed = ~F.coalesce(F.schema_of_variant(n["value"]).isin("STRING", "VOID"), F.lit(False))
-    return F.struct(i.alias("idx"), J.text(n["value"]).alias("value"), malformed.alias("malformed"))
+_MODEL_KEYS, _TIER_KEYS = (frozenset(k.lower() for k in keys) for keys in (MODEL_KEYS, TIER_KEYS))
+_TIER_DEFAULTS = {"massgameid": 0, **{k.lower(): 0 for k in TIER_INT_KEYS}, **{k.lower(): "" for k in TIER_STRING_KEYS}}
+_tier_ints = itemgetter("massgameid", *(k.lower() for k in TIER_INT_KEYS))
+_tier_texts = itemgetter(*(k.lower() for k in TIER_STRING_KEYS))
+_TIER_NAMES = [*TIER_INT_KEYS.values(), *TIER_STRING_KEYS.values()]
+_PRESENT = [(k, k.lower()) for k in MODEL_KEYS]
+_STRINGS = {"gamename": "game_name", "gameidentifier": "game_identifier", "odds": "odds"}
+
+# What is bound from a body; ``ok`` leaves the start date to be checked.
+_BOUND = pa.struct([
+    ("ok", pa.bool_()), ("game_id", pa.int32()), *((name, pa.string()) for name in _STRINGS.values()),
+    ("start_text", pa.string()), ("ticket_cost", pa.int32()), ("amount_printed", pa.int32()),
+    ("tiers", pa.list_(pa.struct([(name, pa.int32() if name in TIER_INT_KEYS.values() else pa.string()) for name in _TIER_NAMES]))),
+    ("present", pa.struct([(k, pa.bool_()) for k in MODEL_KEYS])), ("rt_source", pa.string()),
+    ("rt_nodes", pa.list_(pa.struct([("idx", pa.int32()), ("value", pa.string()), ("malformed", pa.bool_())])))])
+_BOUND_TYPE = (f"struct<ok:boolean,game_id:int,game_name:string,game_identifier:string,odds:string,start_text:string,ticket_cost:int,"
+               f"amount_printed:int,tiers:array<{schemas.TIER_STRUCT.simpleString()}>,"
+               f"present:struct<{','.join(f'{k}:boolean' for k in MODEL_KEYS)}>,"
+               f"rt_source:string,rt_nodes:array<struct<idx:int,value:string,malformed:boolean>>>")
+
+
+def _tier(element: object) -> object:
+    """The typed tier of one list element, None for a JSON null."""
+    if element is None:
+        return None
+    if not isinstance(element, tuple):
+        return B.BAD
+    given, once = B.members(element, _TIER_KEYS)
+    given = _TIER_DEFAULTS | given
+    ints, texts = _tier_ints(given), [B.text(t) for t in _tier_texts(given)]
+    if not once or not B.all_int32(ints) or B.BAD in texts:
+        return B.BAD
+    return dict(zip(_TIER_NAMES, (*ints[1:], *texts)))
+
+
+def _rich_nodes(value: object) -> list[dict] | None:
+    """The nodes at ``text.content[0].content``, None where that path leads to no list."""
+    for key in ("text", "content", 0, "content"):
+        if key == 0:
+            value = value[0] if isinstance(value, list) and value else None
+        else:
+            value = dict(value).get(key) if isinstance(value, tuple) else None
+    if not isinstance(value, list):
+        return None
+    texts = [B.text(dict(n).get("value", B.BAD)) if isinstance(n, tuple) else B.BAD for n in value]
+    return [{"idx": i, "value": None if t is B.BAD else t, "malformed": t is B.BAD} for i, t in enumerate(texts)]
+
+
+def _bind(document: object) -> dict:
+    """The fields of ``_BOUND`` from a parsed body."""
+    is_object = isinstance(document, tuple)
+    given, once = B.members(document if is_object else (), _MODEL_KEYS)
+    row = {name: B.text(given.get(k, "")) for k, name in _STRINGS.items()}
+    row["game_id"], row["ticket_cost"] = B.int32(given.get("massgameid", 0)), B.int32(given.get("ticketcost", 0))
+    printed, tiers = given.get("amountprinted"), given.get("prizetiers")
+    row["amount_printed"] = None if printed is None else B.int32(printed)
+    row["tiers"] = None if tiers is None else [_tier(t) for t in tiers] if isinstance(tiers, list) else B.BAD
+    ok = is_object and once and B.BAD not in row.values() and B.BAD not in (row["tiers"] or ())
+    start = given.get("startdate")
+    exact = dict(document) if is_object else {}
+    source = next((k for k in RICH_TEXT_KEYS if k in exact), None)
+    return (row if ok else {}) | {
+        "ok": ok, "start_text": B.text(start) if isinstance(start, str) else None,
+        "present": {k: low in given for k, low in _PRESENT},
+        "rt_source": source, "rt_nodes": _rich_nodes(exact[source]) if source else None}
 
 
 def decode_details(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -103,49 +146,18 @@ def decode_details(responses: DataFrame, keep: list[str] | None = None) -> DataF
     """
     keep = [c for c in (keep if keep is not None else responses.columns)
             if c not in ("body", "response_id")]
-    # Each projection reads the columns of the one before, so that no object is opened and no key looked up twice.
-    d = J.with_parsed(responses, "_v").select("response_id", *keep, J.as_object(F.col("_v")).alias("_obj"))
-    has = [F.map_contains_key("_obj", k) for k in RICH_TEXT_KEYS]
-    d = d.select("response_id", *keep, J.members(F.col("_obj")).alias("_members"),
-                 F.when(has[0], RICH_TEXT_KEYS[0]).when(has[1], RICH_TEXT_KEYS[1]).alias("rt_source"),
-                 F.when(has[0], J.exact(F.col("_obj"), RICH_TEXT_KEYS[0])).when(has[1], J.exact(F.col("_obj"), RICH_TEXT_KEYS[1]))
-                 .alias("_rich"))
-    of, value = F.col("_members"), {k: F.col(f"_{k}") for k in MODEL_KEYS}
-    d = d.select("response_id", *keep, "rt_source", (of.isNotNull() & ~J.repeats(of, MODEL_KEYS)).alias("_keys_ok"),
-                 F.try_variant_get("_rich", "$.text.content[0].content", "array<struct<value:variant>>").alias("_nodes"),
-                 *[J.member(of, k).alias(f"_{k}") for k in MODEL_KEYS])
-    d = d.withColumns({
-        "_start_text": J.text(value["startDate"]),
-        "_maps": F.try_variant_get(value["prizeTiers"], "$", "array<map<string,variant>>"),
-        **{f"_int_{k}": J.int32(value[k], F.lit(0)) for k in ("massGameID", "ticketCost")},
-        "_int_amountPrinted": J.int32(value["amountPrinted"], F.lit(None).cast("int"))})
-    d = d.withColumns({
-        "_start": parse_start_date(F.col("_start_text")),
-        "_typed": F.transform(F.transform(F.transform("_maps", J.members), _tier_values), _typed_tier)})
-
-    strings = {"gameName": "game_name", "gameIdentifier": "game_identifier", "odds": "odds"}
-    tiers = value["prizeTiers"]
-    # An element that is no object has no map either; only a JSON null may lack one.
-    all_maps = ~F.exists("_maps", lambda m: m.isNull()) | F.forall(
-        J.as_array(tiers), lambda el: F.is_variant_null(el) | J.is_object(el))
-    ok = F.col("_keys_ok") & F.col("_int_massGameID").isNotNull() & F.col("_int_ticketCost").isNotNull()
-    for k in strings:
-        ok = ok & (value[k].isNull() | F.schema_of_variant(value[k]).isin("STRING", "VOID"))
-    ok = (ok & (value["startDate"].isNull() | F.col("_start").isNotNull())
-          & (value["amountPrinted"].isNull() | F.col("_int_amountPrinted").isNotNull() | F.is_variant_null(value["amountPrinted"]))
-          & (tiers.isNull() | F.is_variant_null(tiers) | (F.col("_maps").isNotNull() & all_maps & F.forall("_typed", _tier_ok))))
-    d = d.withColumn("ok", F.coalesce(ok, F.lit(False)))
+    d = responses.select("response_id", *keep, B.bound(F.col("body"), _bind, _BOUND, _BOUND_TYPE).alias("_bound"))
+    of = F.col("_bound")
+    d = d.withColumn("_start", parse_start_date(of["start_text"]))
+    undated = ~of["present"]["startDate"]
+    d = d.withColumn("ok", of["ok"] & (undated | F.col("_start").isNotNull()))
     public = {
-        "game_id": F.col("_int_massGameID").cast("long"),
-        **{name: F.when(value[k].isNull(), "").otherwise(J.text(value[k])) for k, name in strings.items()},
-        "start_date": F.when(value["startDate"].isNull(), default_start_date()).otherwise(F.col("_start")),
-        "ticket_cost": F.col("_int_ticketCost"), "amount_printed": F.col("_int_amountPrinted"),
-        "tiers": F.transform("_typed", lambda t: t["tier"])}
-    nodes = F.transform("_nodes", _node)
+        "game_id": of["game_id"].cast("long"), **{name: of[name] for name in _STRINGS.values()},
+        "start_date": F.when(undated, default_start_date()).otherwise(F.col("_start")),
+        **{name: of[name] for name in ("ticket_cost", "amount_printed", "tiers")}}
     d = d.select("response_id", *keep, "ok", *[F.when(F.col("ok"), c).alias(name) for name, c in public.items()],
-                 F.struct(*[value[k].isNotNull().alias(k) for k in MODEL_KEYS]).alias("present"),
-                 F.col("_start_text").alias("start_text"), "rt_source", F.col("_nodes").isNotNull().alias("rt_path_ok"),
-                 nodes.alias("rt_nodes"))
+                 of["present"].alias("present"), of["start_text"].alias("start_text"), of["rt_source"].alias("rt_source"),
+                 of["rt_nodes"].isNotNull().alias("rt_path_ok"), of["rt_nodes"].alias("rt_nodes"))
 
     hits = F.transform("rt_nodes", lambda n: F.struct(
         n["malformed"].alias("malformed"), F.when(~n["malformed"], printed_tickets(n["value"])).alias("hit")))
