@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feed import ABSENT, DETAIL, catalogs, detail, nodes, responses, tier
+from tierwise.functions import binding as B
 from tierwise.functions.extract import printed_tickets, printed_tickets_loose
 from tierwise.functions.text import fold_key
 from tierwise.sources import catalog as C
@@ -141,6 +142,16 @@ def test_each_body_is_parsed_once_and_not_copied_for_each_key(spark, job):
     assert plan.count("ArrowEvalPython") == 1 and "variant" not in plan
 
 
+def test_values_are_read_by_key_and_packed_by_field():
+    read = B.reader({"odds": "", "cost": 0})
+    assert read((("Cost", 5), ("x", 1), ("x", 2))) == (("", 5), (False, True), True)
+    assert read((("odds", "a"), ("ODDS", "b"))) == (("b", 0), (True, False), False)
+    assert read(()) == (("", 0), (False, False), True)
+    assert B.lists([2, None, 0, 1], B.texts(["a", None, "\ud83d"])).to_pylist() == [["a", None], None, [], ["?"]]
+    bound = D._bind(map(B.parsed, [detail(prizeTiers=[None, tier()]), "[]", detail(prizeTiers=[])]))
+    assert [t and len(t) for t in bound.field("tiers").to_pylist()] == [2, None, []]
+
+
 def test_bound_values_keep_their_types(spark):
     bodies = [detail(prizeTiers=[tier(), None, tier(type=None)]),
               detail(prizeTiers=[tier(prizeAmount=True)]), detail(prizeTiers=[tier(prizeAmount=2 ** 31)]), detail(prizeTiers=[[]]),

@@ -22,7 +22,8 @@ Decoding rules:
 
 from __future__ import annotations
 
-from operator import itemgetter
+from collections.abc import Iterable
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -68,43 +69,42 @@ def successful_responses(detail_responses: DataFrame) -> DataFrame:
         .select("response_id", "fetch_id", "pos", "requested_id", "fetched_at", "status", "body")
 
 
-_MODEL_KEYS, _TIER_KEYS = (frozenset(k.lower() for k in keys) for keys in (MODEL_KEYS, TIER_KEYS))
-_TIER_DEFAULTS = {"massgameid": 0, **{k.lower(): 0 for k in TIER_INT_KEYS}, **{k.lower(): "" for k in TIER_STRING_KEYS}}
-_tier_ints = itemgetter("massgameid", *(k.lower() for k in TIER_INT_KEYS))
-_tier_texts = itemgetter(*(k.lower() for k in TIER_STRING_KEYS))
-_TIER_NAMES = [*TIER_INT_KEYS.values(), *TIER_STRING_KEYS.values()]
-_PRESENT = [(k, k.lower()) for k in MODEL_KEYS]
 _STRINGS = {"gamename": "game_name", "gameidentifier": "game_identifier", "odds": "odds"}
+_TIER_NAMES = [*TIER_INT_KEYS.values(), *TIER_STRING_KEYS.values()]
+_read_game = B.reader({k.lower(): "" if k.lower() in _STRINGS else 0 if k in ("massGameID", "ticketCost") else None for k in MODEL_KEYS})
+_read_tier = B.reader({k.lower(): "" if k in TIER_STRING_KEYS else 0 for k in TIER_KEYS})
+_NULL_TIER = (None,) * len(TIER_KEYS)
 
 # What is bound from a body; ``ok`` leaves the start date to be checked.
-_BOUND = pa.struct([
-    ("ok", pa.bool_()), ("game_id", pa.int32()), *((name, pa.string()) for name in _STRINGS.values()),
-    ("start_text", pa.string()), ("ticket_cost", pa.int32()), ("amount_printed", pa.int32()),
-    ("tiers", pa.list_(pa.struct([(name, pa.int32() if name in TIER_INT_KEYS.values() else pa.string()) for name in _TIER_NAMES]))),
-    ("present", pa.struct([(k, pa.bool_()) for k in MODEL_KEYS])), ("rt_source", pa.string()),
-    ("rt_nodes", pa.list_(pa.struct([("idx", pa.int32()), ("value", pa.string()), ("malformed", pa.bool_())])))])
 _BOUND_TYPE = (f"struct<ok:boolean,game_id:int,game_name:string,game_identifier:string,odds:string,start_text:string,ticket_cost:int,"
                f"amount_printed:int,tiers:array<{schemas.TIER_STRUCT.simpleString()}>,"
                f"present:struct<{','.join(f'{k}:boolean' for k in MODEL_KEYS)}>,"
                f"rt_source:string,rt_nodes:array<struct<idx:int,value:string,malformed:boolean>>>")
 
 
-def _tier(element: object) -> object:
-    """The typed tier of one list element, None for a JSON null."""
-    if element is None:
+def _tier_columns(tiers: list) -> list[tuple] | None:
+    """The tiers' values by key, all null for a JSON null; None when a tier breaks a rule."""
+    given = []
+    for tier in tiers:
+        if tier is not None:
+            if not isinstance(tier, tuple):
+                return None
+            values, _, once = _read_tier(tier)
+            if not once:
+                return None
+            given.append(values)
+    columns = list(zip(*given))
+    n = len(TIER_KEYS) - len(TIER_STRING_KEYS)
+    if not (B.all_int32([*chain(*columns[:n])]) and B.all_texts([*chain(*columns[n:])])):
         return None
-    if not isinstance(element, tuple):
-        return B.BAD
-    given, once = B.members(element, _TIER_KEYS)
-    given = _TIER_DEFAULTS | given
-    ints, texts = _tier_ints(given), [B.text(t) for t in _tier_texts(given)]
-    if not once or not B.all_int32(ints) or B.BAD in texts:
-        return B.BAD
-    return dict(zip(_TIER_NAMES, (*ints[1:], *texts)))
-
-
-def _rich_nodes(value: object) -> list[dict] | None:
-    """The nodes at ``text.content[0].content``, None where that path leads to no list."""
+    if len(given) < len(tiers):
+        left = iter(given)
+        columns = list(zip(*(_NULL_TIER if tier is None else next(left) for tier in tiers)))
+    return columns
+
+
+def _rich_values(value: object) -> list | None:
+    """The values of the nodes at ``text.content[0].content``, None where that path leads to no list."""
     for key in ("text", "content", 0, "content"):
         if key == 0:
             value = value[0] if isinstance(value, list) and value else None
@@ -112,27 +112,62 @@ def _rich_nodes(value: object) -> list[dict] | None:
             value = dict(value).get(key) if isinstance(value, tuple) else None
     if not isinstance(value, list):
         return None
-    texts = [B.text(dict(n).get("value", B.BAD)) if isinstance(n, tuple) else B.BAD for n in value]
-    return [{"idx": i, "value": None if t is B.BAD else t, "malformed": t is B.BAD} for i, t in enumerate(texts)]
-
-
-def _bind(document: object) -> dict:
-    """The fields of ``_BOUND`` from a parsed body."""
-    is_object = isinstance(document, tuple)
-    given, once = B.members(document if is_object else (), _MODEL_KEYS)
-    row = {name: B.text(given.get(k, "")) for k, name in _STRINGS.items()}
-    row["game_id"], row["ticket_cost"] = B.int32(given.get("massgameid", 0)), B.int32(given.get("ticketcost", 0))
-    printed, tiers = given.get("amountprinted"), given.get("prizetiers")
-    row["amount_printed"] = None if printed is None else B.int32(printed)
-    row["tiers"] = None if tiers is None else [_tier(t) for t in tiers] if isinstance(tiers, list) else B.BAD
-    ok = is_object and once and B.BAD not in row.values() and B.BAD not in (row["tiers"] or ())
-    start = given.get("startdate")
-    exact = dict(document) if is_object else {}
-    source = next((k for k in RICH_TEXT_KEYS if k in exact), None)
-    return (row if ok else {}) | {
-        "ok": ok, "start_text": B.text(start) if isinstance(start, str) else None,
-        "present": {k: low in given for k, low in _PRESENT},
-        "rt_source": source, "rt_nodes": _rich_nodes(exact[source]) if source else None}
+    found = [dict(n).get("value", B.BAD) if isinstance(n, tuple) else B.BAD for n in value]
+    return found if B.all_texts(found) else [v if v is None or isinstance(v, str) else B.BAD for v in found]
+
+
+def _bind(documents: Iterable[object]) -> pa.Array:
+    """The fields of ``_BOUND_TYPE`` from parsed bodies."""
+    games, tier_counts, presents, node_counts = [], [], [], []
+    tiers, null_tiers = [[] for _ in TIER_KEYS], []
+    places, values = [], []
+    for document in documents:
+        is_object = isinstance(document, tuple)
+        (game_id, name, identifier, start, cost, odds, printed, listed), present, once = _read_game(document if is_object else ())
+        strings = (name, identifier, odds)
+        ok = (is_object and once and B.all_int32((game_id, cost, 0 if printed is None else printed)) and B.all_texts(strings)
+              and (listed is None or isinstance(listed, list)))
+        columns = _tier_columns(listed) if ok and listed else []
+        ok = ok and columns is not None
+        exact = dict(document) if is_object else {}
+        source = next((k for k in RICH_TEXT_KEYS if k in exact), None)
+        start = start if isinstance(start, str) else None
+        games.append((True, game_id, *strings, start, cost, printed, source) if ok
+                     else (False, None, None, None, None, start, None, None, source))
+        presents.append(present)
+        tier_counts.append(len(listed) if ok and listed is not None else None)
+        if ok and columns:
+            if None in listed:
+                null_tiers += [len(tiers[0]) + i for i, tier in enumerate(listed) if tier is None]
+            for column, more in zip(tiers, columns):
+                column += more
+        nodes = _rich_values(exact[source]) if source else None
+        node_counts.append(None if nodes is None else len(nodes))
+        if nodes:
+            places += range(len(nodes))
+            values += nodes
+
+    def struct(fields: dict[str, pa.Array], mask: pa.Array | None = None) -> pa.Array:
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=mask)
+
+    ok, game_id, name, identifier, odds, start, cost, printed, source = map(list, zip(*games)) if games else [[]] * 9
+    of_tiers = dict(zip(_TIER_NAMES, (B.texts(c) if k in TIER_STRING_KEYS else pa.array(c, pa.int32())
+                                      for k, c in zip(TIER_KEYS, tiers) if k != "massGameID")))
+    mask = None
+    if null_tiers:
+        at = set(null_tiers)
+        mask = pa.array([i in at for i in range(len(tiers[0]))], pa.bool_())
+    malformed = [v is B.BAD for v in values]
+    return struct({
+        "ok": pa.array(ok, pa.bool_()), "game_id": pa.array(game_id, pa.int32()), "game_name": B.texts(name),
+        "game_identifier": B.texts(identifier), "odds": B.texts(odds), "start_text": B.texts(start),
+        "ticket_cost": pa.array(cost, pa.int32()), "amount_printed": pa.array(printed, pa.int32()),
+        "tiers": B.lists(tier_counts, struct(of_tiers, mask)),
+        "present": struct({k: pa.array([p[i] for p in presents], pa.bool_()) for i, k in enumerate(MODEL_KEYS)}),
+        "rt_source": pa.array(source, pa.string()),
+        "rt_nodes": B.lists(node_counts, struct({
+            "idx": pa.array(places, pa.int32()), "value": B.texts([None if v is B.BAD else v for v in values]),
+            "malformed": pa.array(malformed, pa.bool_())}))})
 
 
 def decode_details(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -146,7 +181,7 @@ def decode_details(responses: DataFrame, keep: list[str] | None = None) -> DataF
     """
     keep = [c for c in (keep if keep is not None else responses.columns)
             if c not in ("body", "response_id")]
-    d = responses.select("response_id", *keep, B.bound(F.col("body"), _bind, _BOUND, _BOUND_TYPE).alias("_bound"))
+    d = responses.select("response_id", *keep, B.bound(F.col("body"), _bind, _BOUND_TYPE).alias("_bound"))
     of = F.col("_bound")
     d = d.withColumn("_start", parse_start_date(of["start_text"]))
     undated = ~of["present"]["startDate"]
