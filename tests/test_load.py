@@ -129,3 +129,11 @@ def test_stream_loads_what_one_load_would(spark, feed, warehouse, tmp_path):
     assert sorted(r.game_id for r in S.streamed_loads(warehouse).collect()) == [7, 9, 13]
     rejects = {r.pos for r in warehouse.appended("quarantine").collect()}
     assert rejects == {None} | {k for k, (body, fate) in enumerate(ENTRIES) if body and fate not in ("loaded", "skipped")}
+
+
+def test_copies_go_before_the_decoding(spark):
+    landed = responses(spark, [detail(), "null"])
+    decoded = L.decoded_responses(landed.unionByName(landed))
+    assert sorted((r.pos, r.accepted) for r in decoded.collect()) == [(0, True), (1, False)]
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("ArrowEvalPython") < plan.index("Aggregate [fetch_id")

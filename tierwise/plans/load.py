@@ -2,9 +2,9 @@
 
 Stages (one lazy plan up to the decided batch, then the writes):
 
-1. Decode every landed detail body map-side (no shuffle), keep one decoded
-   row per (fetch_id, pos), and join it with the valid catalog entries on
-   that key. Each entry that cannot yield a game gets its reject reason.
+1. Keep one landed response per (fetch_id, pos), decode its body, and join
+   it with the valid catalog entries on that key. Each entry that cannot
+   yield a game gets its reject reason.
 2. Order candidates by their run's ``fetched_at``, the run id and the entry
    position. A candidate is skipped when its game id is stored or an
    earlier candidate with that id was loaded; it is rejected when it breaks
@@ -56,15 +56,18 @@ def order_key(fields: list[str] = ORDER_FIELDS) -> F.Column:
 
 
 def decoded_responses(detail_responses: DataFrame) -> DataFrame:
-    """One decoded row per (fetch_id, pos); the body is kept only where it is a reject."""
+    """One decoded row per (fetch_id, pos); the body is kept only where it is a reject.
+
+    Copies go first: they aren't decoded, and the exchange spreads the decoding over all tasks, however few
+    parts the landed files can be read in.
+    """
     d = det.decode_details(
-        detail_responses.withColumn("_raw", F.col("body")),
+        detail_responses.dropDuplicates(["fetch_id", "pos"]).withColumn("_raw", F.col("body")),
         keep=["fetch_id", "pos", "requested_id", "fetched_at", "landed_at", "status", "_raw"])
     success = det.is_success(F.col("status"))
     d = d.withColumn("body", F.when(~(success & F.col("accepted")), F.col("_raw")))
     # A load reads none of these, and they would go through its shuffles and checkpoints.
-    d = d.drop("_raw", "present", "start_text", "rt_source", "rt_path_ok", "rt_nodes")
-    return d.dropDuplicates(["fetch_id", "pos"])
+    return d.drop("_raw", "present", "start_text", "rt_source", "rt_path_ok", "rt_nodes")
 
 
 def entry_details(catalog_fetches: DataFrame, detail_responses: DataFrame) -> DataFrame:
