@@ -152,6 +152,11 @@ def test_values_are_read_by_key_and_packed_by_field():
     assert [t and len(t) for t in bound.field("tiers").to_pylist()] == [2, None, []]
 
 
+def test_catalog_runs_are_spread_before_they_are_decoded(spark):
+    plan = C.valid_catalog_entries(catalogs(spark, "[]"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("try_variant_get") < plan.index("RepartitionByExpression [fetch_id")
+
+
 def test_bound_values_keep_their_types(spark):
     bodies = [detail(prizeTiers=[tier(), None, tier(type=None)]),
               detail(prizeTiers=[tier(prizeAmount=True)]), detail(prizeTiers=[tier(prizeAmount=2 ** 31)]), detail(prizeTiers=[[]]),

@@ -22,11 +22,12 @@ EMPTY_CATALOG = "empty_catalog"
 def decode_runs(catalog_fetches: DataFrame) -> DataFrame:
     """One row per run: its decoded entries (or null) and its reject reason (or null).
 
-    Entries are ``array<struct<pos, game_id>>`` in array order. All work is
-    per row, so this is a map-only stage over the landed runs.
+    Entries are ``array<struct<pos, game_id>>`` in array order. Runs are small
+    on disk and costly to decode, so they are spread over all tasks first,
+    however few parts the landed files can be read in.
     """
     v, maps, ids = F.col("_v"), F.col("_maps"), F.col("_ids")
-    staged = J.with_parsed(catalog_fetches, "_v").select(
+    staged = J.with_parsed(catalog_fetches.repartition("fetch_id"), "_v").select(
         "fetch_id", "fetched_at", "status", "_v", F.try_variant_get(v, "$", "array<map<string,variant>>").alias("_maps"))
     looked = F.transform(F.transform(maps, J.members), lambda of: F.when(of.isNotNull(), F.struct(
         J.repeats(of, [ID_KEY]).alias("repeats"), J.member(of, ID_KEY).alias("id"))))
