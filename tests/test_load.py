@@ -90,6 +90,17 @@ def test_each_rule_alone(spark, candidates):
     assert [r.game_id for r in appends.game_exists(candidates, games).where("stored").collect()] == [1]
 
 
+def test_tier_rules_read_the_tiers_once_for_each_rule(spark):
+    counts = "tiers array<struct<tier_number:int,total_prizes:int,paid_prizes:int,prizes_remaining:int>>"
+    rows = [([(3, 5, 6, -1), (1, 5, 1, 3), (3, 5, 5, 0), (1, 5, 5, 0), (3, 5, 5, 0), (2, None, 1, 1)],),
+            ([(None, 1, 1, 0), (None, 1, 1, 0), (7, 1, 1, 0)],), ([],)]
+    found = spark.createDataFrame(rows, counts).select(C.repeated_tier_numbers(), C.tier_count_labels()).collect()
+    assert [tuple(r) for r in found] == [
+        ([1, 3], ["balance", "paid_not_above_total", "remaining_not_negative"]), ([], []), ([], [])]
+    # Tiers that were read anew for each of them would take time that grows with the square of their number.
+    assert str(C.repeated_tier_numbers()).count("tiers") == 1
+
+
 def test_interrupted_load_is_finished_once_by_a_rerun(spark, feed, warehouse):
     with pytest.raises(L.LoadInterrupted):
         L.run_load(spark, *feed, warehouse, stop_after_tiers=True)

@@ -73,9 +73,10 @@ def tier_count_labels() -> Column:
 
 def repeated_tier_numbers() -> Column:
     """Tier numbers listed more than once in a candidate's tiers, ascending."""
-    nums = F.filter(F.transform("tiers", lambda t: t["tier_number"]), lambda n: n.isNotNull())
-    rep = F.filter(nums, lambda n: F.size(F.filter(nums, lambda m: m == n)) > 1)
-    return F.array_sort(F.array_distinct(rep))
+    # Sorted once, in a list of one, so that equal numbers are neighbours however many tiers there are.
+    ordered = F.array(F.sort_array(F.array_compact(F.col("tiers")["tier_number"])))
+    again = F.transform(ordered, lambda numbers: F.filter(numbers, lambda n, i: n == F.get(numbers, i - 1)))
+    return F.array_distinct(F.get(again, 0))
 
 
 def local_violations(candidates: DataFrame) -> DataFrame:
