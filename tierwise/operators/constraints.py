@@ -55,20 +55,26 @@ def length_labels(game_limits=schemas.GAME_LENGTH_LIMITS,
     return _labels(*parts)
 
 
+# Each count rule and when a tier's total, paid and remaining counts break it.
+COUNT_RULES = {
+    PAID_NOT_ABOVE_TOTAL: lambda total, paid, remaining: paid > total,
+    REMAINING_NOT_NEGATIVE: lambda total, paid, remaining: remaining < 0,
+    BALANCE: lambda total, paid, remaining: remaining.cast("long") != total.cast("long") - paid.cast("long"),
+}
+
+
 def count_rule_labels(total: Column, paid: Column, remaining: Column) -> Column:
     """Broken count rules of one tier; a rule with a null operand is not broken."""
-    return _labels(
-        F.when(paid > total, F.lit(PAID_NOT_ABOVE_TOTAL)),
-        F.when(remaining < 0, F.lit(REMAINING_NOT_NEGATIVE)),
-        F.when(remaining.cast("long") != total.cast("long") - paid.cast("long"), F.lit(BALANCE)),
-    )
+    return _labels(*[F.when(broken(total, paid, remaining), F.lit(rule)) for rule, broken in COUNT_RULES.items()])
 
 
 def tier_count_labels() -> Column:
     """Count rules broken by any tier of a candidate row."""
-    per_tier = F.transform("tiers", lambda t: count_rule_labels(
-        t["total_prizes"], t["paid_prizes"], t["prizes_remaining"]))
-    return F.array_sort(F.array_distinct(F.flatten(per_tier)))
+    def by_any(broken) -> Column:
+        return F.exists("tiers", lambda t: broken(t["total_prizes"], t["paid_prizes"], t["prizes_remaining"]))
+
+    labels = _labels(*[F.when(by_any(broken), F.lit(rule)) for rule, broken in COUNT_RULES.items()])
+    return F.when(F.col("tiers").isNotNull(), labels)
 
 
 def repeated_tier_numbers() -> Column:
