@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from feed import catalogs, detail, land, responses, tier
 from test_analytics import _games, _tiers
@@ -148,3 +149,17 @@ def test_copies_go_before_the_decoding(spark):
     assert sorted((r.pos, r.accepted) for r in decoded.collect()) == [(0, True), (1, False)]
     plan = decoded._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("ArrowEvalPython") < plan.index("Aggregate [fetch_id")
+
+
+def test_entries_meet_their_responses_before_the_decoding(spark):
+    catalog = catalogs(spark, json.dumps([{"massGameID": k} for k in (1, 2, 0, 4, 5, 6)]))
+    landed = responses(spark, [detail(), None, detail(), "null", (500, "down"), "no text"])
+    landed = landed.withColumn("body", F.when(F.col("pos") != 5, F.col("body")))
+    unasked = landed.where("pos = 0").withColumn("fetch_id", F.lit(None).cast("long"))
+    entries = L.entry_details(catalog, landed.unionByName(landed).unionByName(unasked))
+    assert sorted((r.pos, r.requested_id, r.response_id, r.game_id, r.reason, r.body) for r in entries.collect()) == [
+        (0, 1, 1000, 7, None, None), (1, 2, None, None, "fetch_failed", None), (3, 4, 1003, None, "bad_json", "null"),
+        (4, 5, 1004, None, "fetch_failed", "down"), (5, 6, 1005, None, "bad_json", None)]
+    # A join after the decoding would shuffle the decoded rows, with all their tiers, once more.
+    plan = entries._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("ArrowEvalPython [run(") < plan.index("Join LeftOuter")

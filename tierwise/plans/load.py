@@ -55,15 +55,21 @@ def order_key(fields: list[str] = ORDER_FIELDS) -> F.Column:
     return F.struct(*[F.col(c) for c in fields])
 
 
-def decoded_responses(detail_responses: DataFrame) -> DataFrame:
+def decoded_responses(detail_responses: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     """One decoded row per (fetch_id, pos); the body is kept only where it is a reject.
 
     Copies go first: they aren't decoded, and the exchange spreads the decoding over all tasks, however few
-    parts the landed files can be read in.
+    parts the landed files can be read in. With ``entries``, there is one row for each of them instead, also
+    where no response landed. They meet the bodies where that exchange has put them, as Spark would shuffle
+    decoded rows once more for a join.
     """
-    d = det.decode_details(
-        detail_responses.dropDuplicates(["fetch_id", "pos"]).withColumn("_raw", F.col("body")),
-        keep=["fetch_id", "pos", "requested_id", "fetched_at", "landed_at", "status", "_raw"])
+    landed = detail_responses.dropDuplicates(["fetch_id", "pos"])
+    keep = ["fetch_id", "pos", "requested_id", "fetched_at", "landed_at", "status", "_raw"]
+    if entries is not None:
+        # Merged, as a broadcast of the bodies would leave their decoding to the few tasks that hold entries.
+        landed = entries.join(landed.drop("requested_id").hint("merge"), ["fetch_id", "pos"], "left")
+        keep += [c for c in entries.columns if c not in keep]
+    d = det.decode_details(landed.withColumn("_raw", F.col("body")), keep=keep)
     success = det.is_success(F.col("status"))
     d = d.withColumn("body", F.when(~(success & F.col("accepted")), F.col("_raw")))
     # A load reads none of these, and they would go through its shuffles and checkpoints.
@@ -75,11 +81,10 @@ def entry_details(catalog_fetches: DataFrame, detail_responses: DataFrame) -> Da
     entries = cat.valid_catalog_entries(catalog_fetches) \
         .select("fetch_id", F.col("fetched_at").alias("run_fetched_at"), "pos",
                 F.col("game_id").alias("requested_id"))
-    decoded = decoded_responses(detail_responses).drop("requested_id")
-    joined = entries.join(decoded, ["fetch_id", "pos"], "left")
+    decoded = decoded_responses(detail_responses, entries)
     failed = F.col("response_id").isNull() | ~det.is_success(F.col("status"))
     reason = F.when(failed, F.lit(det.FETCH_FAILED)).otherwise(F.col("detail_reason"))
-    return joined.withColumn("reason", reason)
+    return decoded.withColumn("reason", reason).drop("ok", "accepted", "rich_text_ok", "has_tiers", "detail_reason")
 
 
 def candidates_of(entries: DataFrame, order_fields: list[str] = ORDER_FIELDS) -> DataFrame:
