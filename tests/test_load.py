@@ -163,3 +163,17 @@ def test_entries_meet_their_responses_before_the_decoding(spark):
     # A join after the decoding would shuffle the decoded rows, with all their tiers, once more.
     plan = entries._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("ArrowEvalPython [run(") < plan.index("Join LeftOuter")
+
+
+def test_filters_on_candidates_stay_above_the_decoding(spark, feed):
+    plan = L.candidates_of(L.entry_details(*feed)).select("game_id")._jdf.queryExecution().optimizedPlan().toString()
+    # Rewritten into the decoding expressions, the filter would read each start date many times.
+    assert plan.count("RLIKE(") == 1
+
+
+def test_identifiers_that_clash(spark):
+    rows = [(1, 7, "Café"), (2, 8, None), (3, 9, None), (4, 7, "CAFE "), (5, 8, "cafe"), (6, None, "cafe"), (7, 9, ""), (8, 7, " ")]
+    candidates = spark.createDataFrame([(*r, r[0]) for r in rows], "response_id long, game_id long, game_identifier string, order long")
+    games = spark.createDataFrame([(3, None), (4, "CAFÉ"), (4, "CAFÉ")], "game_id long, game_identifier string")
+    found = {r.response_id: r.clash_ids for r in C.check_unique_identifier(candidates, games).collect()}
+    assert found == {1: [4], 4: [4], 5: [4, 7], 8: [9]}

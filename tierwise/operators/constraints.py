check_unique_identifier: keep filters out of the decoding expressions

Symptom: The check took twice the CPU time of a load's decoding, though it needs only ids and identifiers.
Evidence: The optimizer rewrote the filter on the reject reason into the expressions that compute it, so each start date was parsed many times over. The filter on identifier keys had the keys computed twice, once more in Python.
Fix: The reject reason is kept apart from filters, as the other flags of a decoded detail already are. Null identifiers are dropped before keys are computed; only they have a null key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 817 -> 502 s, shuffle 1.12 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 37 -> 17 s, peak JVM execution memory of a task 440 -> 306 MB; at 6 GB of input CPU 2813 -> 2048 s, shuffle 7.26 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 2.36 GB, longest task 35 -> 19 s, peak JVM execution memory of a task 646 -> 646 MB; with hot keys, at 1 GB of input CPU 731 -> 609 s, shuffle 0.94 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 440 -> 306 MB.

@@ -146,8 +146,9 @@ def check_unique_identifier(candidates: DataFrame, games: DataFrame) -> DataFram
     """
     # The candidates are read by three branches below; checkpoint them once.
     ensure_checkpoint_dir(candidates.sparkSession)
-    c = with_identifier_key(candidates.select("response_id", "game_id", "game_identifier", "order")) \
-        .filter(F.col("ident_key").isNotNull()).checkpoint()
+    # Only a null identifier has a null key; a filter on the key would compute the keys twice.
+    c = with_identifier_key(candidates.select("response_id", "game_id", "game_identifier", "order")
+                            .filter(F.col("game_identifier").isNotNull())).checkpoint()
     firsts = c.groupBy("ident_key", "game_id").agg(F.min("order").alias("first"))
     ranked = firsts.groupBy("ident_key").agg(
         F.min(F.struct("first", "game_id")).alias("m1"))

@@ -210,7 +210,7 @@ def decode_details(responses: DataFrame, keep: list[str] | None = None) -> DataF
     reason = (F.when(~F.col("ok"), F.lit(BAD_JSON))
               .when(~F.col("rich_text_ok"), F.lit(BAD_RICH_TEXT))
               .when(~F.col("has_tiers"), F.lit(NO_TIERS)))
-    return d.withColumns({"ok": J.kept_apart(F.col("ok")), "accepted": J.kept_apart(accepted), "detail_reason": reason})
+    return d.withColumns({"ok": J.kept_apart(F.col("ok")), "accepted": J.kept_apart(accepted), "detail_reason": J.kept_apart(reason)})
 
 
 def detail_scan(detail_responses: DataFrame) -> DataFrame:
